@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from unitecon.plans import acquisition as acq
 from unitecon.plans import attribution as attr
+from unitecon.plans import engagement as eng
+from unitecon.plans import finance as fin
 from unitecon.plans import referrals as ref
 from unitecon.plans import report as rep
 from unitecon.plans import revenue as rev
+from unitecon.plans import subscriptions as sub
 from unitecon.plans import usage as use
 from unitecon.settings import DEFAULTS, Settings
 from unitecon.sources.snapshot import read_snapshot, write_snapshot
@@ -343,3 +346,93 @@ def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | Non
     root = snapshot_dir or new_work_dir(spark, "snapshot_metrics")
     write_snapshot(Inputs(spark, data_dir).report(), root, _report_order())
     return read_snapshot(spark, root).orderBy(*_report_order())
+
+
+# Engagement ----------------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.active_users(i.tables.raw("paid_actions"), i.pairs, "day", i.settings)
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.active_users(i.tables.raw("paid_actions"), i.pairs, "week_start", i.settings)
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.active_users(i.tables.raw("paid_actions"), i.pairs, "month_start", i.settings)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.approx_active_users(i.tables.raw("paid_actions"), i.pairs, "day", i.settings)
+
+
+def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.approx_active_users(i.tables.raw("paid_actions"), i.pairs, "month_start", i.settings)
+
+
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "week", i.settings)
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "month", i.settings)
+
+
+def payer_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return eng.payer_conversion_by_cohort(i.tables.user_sources, i.pairs, i.tables.payments, i.settings)
+
+
+# Serving cost and cash -----------------------------------------------------
+
+def api_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fin.api_cost_by_day(Tables(spark, data_dir).actions)
+
+
+def daily_finance(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return fin.daily_finance(i.tables.actions, i.usd, i.tables.campaigns)
+
+
+def top_cost_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fin.top_cost_users(Tables(spark, data_dir).actions)
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fin.approx_cost_quantiles(Tables(spark, data_dir).actions)
+
+
+def late_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fin.late_action_rows(Tables(spark, data_dir).actions)
+
+
+def user_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    t = i.tables
+    return fin.user_unit_economics(t.user_sources, t.actions, t.periods, i.usd, i.settings)
+
+
+# Subscription periods ------------------------------------------------------
+
+def active_subscribers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sub.active_subscribers_by_day(Tables(spark, data_dir).periods)
+
+
+def subscription_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sub.subscription_overlaps(Tables(spark, data_dir).periods)
+
+
+def paid_renewal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sub.paid_renewal_rate(Tables(spark, data_dir).periods)
+
+
+def free_to_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return sub.free_to_paid_conversion(i.tables.periods, i.pairs, i.settings)
