@@ -19,6 +19,7 @@ from unitecon.plans import acquisition as acq
 from unitecon.plans import attribution as attr
 from unitecon.plans import engagement as eng
 from unitecon.plans import finance as fin
+from unitecon.plans import ingest as ing
 from unitecon.plans import referrals as ref
 from unitecon.plans import report as rep
 from unitecon.plans import revenue as rev
@@ -436,3 +437,35 @@ def paid_renewal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def free_to_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return sub.free_to_paid_conversion(i.tables.periods, i.pairs, i.settings)
+
+
+# Loading -------------------------------------------------------------------
+
+def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the seven base tables with declared schemas (failing on drift) and
+    reports stored and distinct rows of each."""
+    return ing.scan_tables(Tables(spark, data_dir))
+
+
+def ingest_income_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Merges the payment export into the ledger table keyed by payment id."""
+    work = new_work_dir(spark, "ingest_income_ledger")
+    ledger = ledger_dir or f"{work}/ledger"
+    incoming = Tables(spark, data_dir).raw("income_ledger")
+    return ing.merge_ledger(spark, incoming, ledger, f"{work}/quarantine")
+
+
+def ingest_user_subscriptions(spark: SparkSession, data_dir: str, periods_dir: str | None = None) -> DataFrame:
+    """Upserts subscription periods by id and reports open or reversed periods."""
+    work = new_work_dir(spark, "ingest_user_subscriptions")
+    periods = periods_dir or f"{work}/periods"
+    incoming = Tables(spark, data_dir).raw("user_subscriptions")
+    return ing.upsert_periods(spark, incoming, periods, f"{work}/problems")
+
+
+def ingest_referrals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the links, the distinct attempts with owners, and attempts on unknown links."""
+    out = output_dir or new_work_dir(spark, "ingest_referrals")
+    t = Tables(spark, data_dir)
+    _, attempts_version, _ = ing.load_referrals(t.raw("referral_program"), t.raw("referral_actions"), out)
+    return spark.read.parquet(attempts_version)
