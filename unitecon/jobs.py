@@ -20,6 +20,7 @@ from unitecon.plans import attribution as attr
 from unitecon.plans import engagement as eng
 from unitecon.plans import finance as fin
 from unitecon.plans import ingest as ing
+from unitecon.plans import referral_chains as chains
 from unitecon.plans import referrals as ref
 from unitecon.plans import report as rep
 from unitecon.plans import revenue as rev
@@ -469,3 +470,16 @@ def ingest_referrals(spark: SparkSession, data_dir: str, output_dir: str | None
     t = Tables(spark, data_dir)
     _, attempts_version, _ = ing.load_referrals(t.raw("referral_program"), t.raw("referral_actions"), out)
     return spark.read.parquet(attempts_version)
+
+
+# Referral chains -----------------------------------------------------------
+
+def referral_root_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    edges = chains.referral_edges(i.tables.links, i.tables.attempts, i.settings)
+    return chains.referral_root_source(edges, i.pairs)
+
+
+def referral_tree_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chains.referral_tree_size(chains.referral_edges(t.links, t.attempts))
