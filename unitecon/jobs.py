@@ -27,7 +27,7 @@ from unitecon.plans import revenue as rev
 from unitecon.plans import subscriptions as sub
 from unitecon.plans import usage as use
 from unitecon.settings import DEFAULTS, Settings
-from unitecon.sources.snapshot import read_snapshot, write_snapshot
+from unitecon.sources.snapshot import read_snapshot, read_version, write_snapshot
 from unitecon.sources.tables import Tables
 from unitecon.sources.workspace import new_work_dir
 
@@ -139,7 +139,8 @@ def _report_order() -> list:
 def clean_user_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the user-source dimension table and returns it."""
     out = output_dir or new_work_dir(spark, "clean_user_sources")
-    version = write_snapshot(Inputs(spark, data_dir).pairs, out)
+    pairs = Inputs(spark, data_dir).pairs.select("user_id", "source", "first_seen")
+    version = write_snapshot(pairs, out)
     return spark.read.parquet(version)
 
 
@@ -320,8 +321,9 @@ def lifetime_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the lifetime-value report table and returns it, ordered."""
     out = output_dir or new_work_dir(spark, "lifetime_value")
-    version = write_snapshot(Inputs(spark, data_dir).report(), out, _report_order())
-    return spark.read.parquet(version).orderBy(*_report_order())
+    report = Inputs(spark, data_dir).report()
+    version = write_snapshot(report, out, _report_order(), single_file=True)
+    return read_version(spark, version, report, _report_order())
 
 
 def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -337,17 +339,19 @@ def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str
     }
     written = {}
     for col, table in derived.items():
-        written[col] = spark.read.parquet(write_snapshot(table, f"{out}/{col}"))
+        written[col] = read_version(spark, write_snapshot(table, f"{out}/{col}", single_file=True), table)
     lookup = rep.lookup_with_overrides(i.users, i.finance, written)
-    version = write_snapshot(i.report(lookup), f"{out}/report", _report_order())
-    return spark.read.parquet(version).orderBy(*_report_order())
+    report = i.report(lookup)
+    version = write_snapshot(report, f"{out}/report", _report_order(), single_file=True)
+    return read_version(spark, version, report, _report_order())
 
 
 def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Stores the lifetime-value report as the current snapshot and reads it back."""
     root = snapshot_dir or new_work_dir(spark, "snapshot_metrics")
-    write_snapshot(Inputs(spark, data_dir).report(), root, _report_order())
-    return read_snapshot(spark, root).orderBy(*_report_order())
+    report = Inputs(spark, data_dir).report()
+    write_snapshot(report, root, _report_order(), single_file=True)
+    return read_snapshot(spark, root).coalesce(1).sortWithinPartitions(*_report_order())
 
 
 # Engagement ----------------------------------------------------------------

@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 from unitecon.settings import DEFAULTS, Settings
 
 
+def user_count(key: str = "source", where: Column | None = None) -> Column:
+    """Distinct users per group and in the subtotal, without a distinct aggregate.
+
+    Valid when the rows hold at most one row per user and group (after a per-user
+    reduction) and carry the ``primary`` flag of the user-source pairs: a group
+    counts its rows, the subtotal counts each user once through the one row
+    flagged primary.
+    """
+    cond = F.lit(True) if where is None else where
+    return F.when(F.grouping(key) == 1, F.count_if(cond & F.col("primary"))).otherwise(F.count_if(cond))
+
+
 def with_total(
     df: DataFrame,
     aggs: Sequence[Column],

@@ -82,8 +82,8 @@ def campaign_roi(campaigns: DataFrame, pairs: DataFrame, usd: DataFrame) -> Data
         .join(paid, "user_id", "left")
         .groupBy("source")
         .agg(
-            F.count_distinct("user_id").alias("_users"),
-            F.count_distinct(F.when(F.col("_payments") > 0, F.col("user_id"))).alias("_payers"),
+            F.count(F.lit(1)).alias("_users"),
+            F.count_if(F.col("_payments") > 0).alias("_payers"),
             F.sum("_income").alias("_income"),
         )
     )

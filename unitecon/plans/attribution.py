@@ -8,22 +8,30 @@ missing from the user table are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.functions import ratio, source_label
-from unitecon.operators import with_total
+from unitecon.operators import user_count, with_total
 from unitecon.plans.sql_base import statement
 from unitecon.settings import DEFAULTS, Settings
 
 
 def user_source_pairs(user_sources: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``user_id, source, first_seen``: distinct pairs, earliest registration of each."""
-    return (
-        user_sources.select("user_id", source_label("inkoming_type", settings).alias("source"), "registered_at")
+    """``user_id, source, first_seen, primary``: distinct pairs, earliest registration
+    of each, and ``primary`` set on exactly one pair per user (its smallest source).
+
+    The table is hash-partitioned by user once; the pair aggregation, the primary
+    flag and later joins on the user all reuse that partitioning.
+    """
+    pairs = (
+        user_sources.repartition("user_id")
+        .select("user_id", source_label("inkoming_type", settings).alias("source"), "registered_at")
         .groupBy("user_id", "source")
         .agg(F.min("registered_at").alias("first_seen"))
     )
+    first = F.row_number().over(Window.partitionBy("user_id").orderBy("source")) == 1
+    return pairs.withColumn("primary", first)
 
 
 def listed_users(pairs: DataFrame) -> DataFrame:
@@ -33,7 +41,7 @@ def listed_users(pairs: DataFrame) -> DataFrame:
 
 def users_by_source(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``source, user_tot_number``: distinct users per source and in total."""
-    return with_total(pairs, [F.count_distinct("user_id").alias("user_tot_number")], settings=settings)
+    return with_total(pairs, [user_count().alias("user_tot_number")], settings=settings)
 
 
 def source_list(users: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions import month_start, ratio, week_start
-from unitecon.operators import with_total
+from unitecon.operators import user_count, with_total
 from unitecon.plans.sql_base import statement
 from unitecon.settings import DEFAULTS, Settings
 
@@ -32,8 +32,8 @@ def user_periods(actions: DataFrame, period: str) -> DataFrame:
 
 def active_users(actions: DataFrame, pairs: DataFrame, period: str, settings: Settings = DEFAULTS) -> DataFrame:
     """``source, <period>, active_users`` per source and in total."""
-    joined = user_periods(actions, period).join(pairs.select("user_id", "source"), "user_id")
-    return with_total(joined, [F.count_distinct("user_id").alias("active_users")], by=[period], settings=settings)
+    joined = user_periods(actions, period).join(pairs.select("user_id", "source", "primary"), "user_id")
+    return with_total(joined, [user_count().alias("active_users")], by=[period], settings=settings)
 
 
 def approx_active_users(actions: DataFrame, pairs: DataFrame, period: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,17 +63,17 @@ def cohort_retention(actions: DataFrame, pairs: DataFrame, unit: str, settings:
     up = user_periods(actions, period).withColumnRenamed(period, "period")
     first = up.groupBy("user_id").agg(F.min("period").alias("cohort_start"))
     last = up.select(F.max("period")).scalar()
-    listed = pairs.select("user_id", "source")
+    listed = pairs.select("user_id", "source", "primary")
 
     sizes = with_total(
-        first.join(listed, "user_id"), [F.count_distinct("user_id").alias("cohort_size")],
+        first.join(listed, "user_id"), [user_count().alias("cohort_size")],
         by=["cohort_start"], settings=settings,
     )
     active = up.join(first, "user_id").select(
         "user_id", "cohort_start", _offset(F.col("period"), F.col("cohort_start"), unit).alias("period_offset")
     )
     retained = with_total(
-        active.join(listed, "user_id"), [F.count_distinct("user_id").alias("retained_users")],
+        active.join(listed, "user_id"), [user_count().alias("retained_users")],
         by=["cohort_start", "period_offset"], settings=settings,
     )
     grid = sizes.withColumn(

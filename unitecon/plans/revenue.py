@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from unitecon.functions import month_start, ratio, usd_amount
 from unitecon.functions.columns import MONEY
-from unitecon.operators import with_total
+from unitecon.operators import user_count, with_total
 from unitecon.plans.sql_base import msum, statement
 from unitecon.settings import DEFAULTS, Settings
 
@@ -57,7 +57,7 @@ def revenue_by_user(usd: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def revenue_by_source(usd: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per source and total: dollar revenue, payments, purchases and payers."""
-    joined = revenue_by_user(usd, settings).join(pairs.select("user_id", "source"), "user_id")
+    joined = revenue_by_user(usd, settings).join(pairs.select("user_id", "source", "primary"), "user_id")
     counts = [f"num_bought_pkg_{s}" for _, s in settings.package_labels] + [
         f"num_bought_tarif_{s}" for _, s in settings.tariff_labels
     ]
@@ -67,7 +67,7 @@ def revenue_by_source(usd: DataFrame, pairs: DataFrame, settings: Settings = DEF
             F.sum("_income").cast("double").alias("total_income"),
             F.sum("_payments").alias("num_paid_times"),
             *[F.sum(c).alias(c) for c in counts],
-            F.count_distinct("user_id").alias("num_user_who_pays"),
+            user_count().alias("num_user_who_pays"),
         ],
         settings=settings,
     )
@@ -78,13 +78,13 @@ def revenue_by_source_month(usd: DataFrame, pairs: DataFrame, settings: Settings
     per_user = usd.groupBy("user_id", month_start("datetime").alias("month_start")).agg(
         F.sum(F.col("income_usd").cast(MONEY)).alias("_income"), F.count(F.lit(1)).alias("_payments")
     )
-    joined = per_user.join(pairs.select("user_id", "source"), "user_id")
+    joined = per_user.join(pairs.select("user_id", "source", "primary"), "user_id")
     out = with_total(
         joined,
         [
             F.sum("_income").alias("_income"),
             F.sum("_payments").alias("payments"),
-            F.count_distinct("user_id").alias("payers"),
+            user_count().alias("payers"),
         ],
         by=["month_start"],
         settings=settings,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions import bucket_index, month_start, ratio
-from unitecon.operators import with_total
+from unitecon.operators import user_count, with_total
 from unitecon.operators.intervals import spread_over_buckets
 from unitecon.plans.sql_base import statement
 from unitecon.settings import DEFAULTS, Settings
@@ -104,13 +104,12 @@ def free_to_paid_conversion(periods: DataFrame, pairs: DataFrame, settings: Sett
         F.min(F.when(free, F.col("start_date"))).alias("_first_free"),
         F.max(F.when(~free, F.col("start_date"))).alias("_last_paid"),
     ).where(F.col("_first_free").isNotNull())
-    marked = per_user.join(pairs.select("user_id", "source"), "user_id").withColumn(
-        "_converted", F.col("_last_paid") >= F.col("_first_free")
+    marked = per_user.join(pairs.select("user_id", "source", "primary"), "user_id").withColumn(
+        "_converted", F.coalesce(F.col("_last_paid") >= F.col("_first_free"), F.lit(False))
     )
     counted = with_total(
         marked,
-        [F.count_distinct("user_id").alias("free_users"),
-         F.count_distinct(F.when(F.col("_converted"), F.col("user_id"))).alias("converted_users")],
+        [user_count().alias("free_users"), user_count(where=F.col("_converted")).alias("converted_users")],
         settings=settings,
     )
     return counted.withColumn("conversion", ratio("converted_users", "free_users"))

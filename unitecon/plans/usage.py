@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from unitecon.functions import ratio
 from unitecon.functions.columns import MONEY
-from unitecon.operators import with_total, within_periods
+from unitecon.operators import user_count, with_total, within_periods
 from unitecon.plans.sql_base import msum, statement
 from unitecon.settings import DEFAULTS, Settings
 
@@ -60,12 +60,13 @@ def usage_by_user_tier(actions: DataFrame, periods: DataFrame, settings: Setting
 
 def subscription_frequency(periods: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per (source, tier) and (total, tier): periods and periods per subscriber."""
-    joined = periods.select("user_id", F.col("subscription_type").alias("tier")).join(
-        pairs.select("user_id", "source"), "user_id"
+    per_user = periods.groupBy("user_id", F.col("subscription_type").alias("tier")).agg(
+        F.count(F.lit(1)).alias("_periods")
     )
+    joined = per_user.join(pairs.select("user_id", "source", "primary"), "user_id")
     counted = with_total(
         joined,
-        [F.count(F.lit(1)).alias("num_subscriptions_total"), F.count_distinct("user_id").alias("_users")],
+        [F.sum("_periods").alias("num_subscriptions_total"), user_count().alias("_users")],
         by=["tier"],
         settings=settings,
     )
@@ -77,11 +78,9 @@ def subscription_frequency(periods: DataFrame, pairs: DataFrame, settings: Setti
 
 def actions_per_user(usage: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per (source, tier) and (total, tier): actions of each type per active user."""
-    joined = usage.join(pairs.select("user_id", "source"), "user_id")
+    joined = usage.join(pairs.select("user_id", "source", "primary"), "user_id")
     sums = [F.sum(f"_n_{s}").alias(f"_n_{s}") for _, s in settings.action_suffixes]
-    counted = with_total(
-        joined, [*sums, F.count_distinct("user_id").alias("_users")], by=["tier"], settings=settings
-    )
+    counted = with_total(joined, [*sums, user_count().alias("_users")], by=["tier"], settings=settings)
     return counted.select(
         "source", "tier",
         *[

@@ -46,14 +46,29 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
-def write_snapshot(df: DataFrame, root: str, sort_by: list | None = None) -> str:
-    """Write ``df`` as the new current version below ``root``; returns its path."""
+def write_snapshot(df: DataFrame, root: str, sort_by: list | None = None, single_file: bool = False) -> str:
+    """Write ``df`` as the new current version below ``root``; returns its path.
+
+    ``single_file`` suits small results such as one row per source: one task
+    writes one file, sorted within it, with no range-partitioning pass.
+    """
     version = f"{root.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    out = df.orderBy(*sort_by) if sort_by else df
+    if single_file:
+        out = df.coalesce(1)
+        out = out.sortWithinPartitions(*sort_by) if sort_by else out
+    else:
+        out = df.orderBy(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(version)
     return version
 
 
+def read_version(spark: SparkSession, version: str, like: DataFrame, sort_by: list | None = None) -> DataFrame:
+    """A written version read back with the schema of ``like`` (no inference pass);
+    with ``sort_by``, as one partition in that order."""
+    df = spark.read.schema(like.schema).parquet(version)
+    return df.coalesce(1).sortWithinPartitions(*sort_by) if sort_by else df
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest completed version below ``root``."""
     versions = committed_versions(spark, root)

@@ -9,18 +9,45 @@ one row per action, period, payment, campaign entry and distinct link attempt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from unitecon.sources.schemas import KEYS, SCHEMAS, check_schema
 
+# Stored schemas by (path, modification time, size): a table is inferred once
+# per version of its files, not once per job.
+_STORED: dict[tuple, T.StructType] = {}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _version_key(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    return (path, status.getModificationTime(), status.getLen())
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet table (inferred once per file version)."""
+    key = _version_key(spark, path)
+    if key is None or key not in _STORED:
+        schema = spark.read.parquet(path).schema
+        if key is None:
+            return schema
+        _STORED[key] = schema
+    return _STORED[key]
+
+
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet table, failing on schema drift, with only declared columns."""
-    df = spark.read.parquet(path)
-    check_schema(name, df.schema)
+    stored = stored_schema(spark, path)
+    check_schema(name, stored)
+    df = spark.read.schema(stored).parquet(path)
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from unitecon.sources.schemas import SCHEMAS, check_schema
 from unitecon.sources.snapshot import is_directory, write_snapshot
-from unitecon.sources.tables import table_path
+from unitecon.sources.tables import stored_schema, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEFAULT_PROVIDER = "HDFSBackedStateStoreProvider"
@@ -28,7 +28,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     """``<data_dir>/<name>.parquet`` (a file or a folder of files) as a stream with
     the declared schema; files are taken in arrival order."""
     path = table_path(data_dir, name)
-    check_schema(name, spark.read.parquet(path).schema)
+    check_schema(name, stored_schema(spark, path))
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
