@@ -44,6 +44,11 @@ class Inputs:
     def pairs(self) -> DataFrame:
         return attr.user_source_pairs(self.tables.user_sources, self.settings)
 
+    @cached_property
+    def plan_actions(self) -> DataFrame:
+        """One row per action charged to a subscription plan."""
+        return self.tables.unique_where("paid_actions", F.col("withdrawal_type") == self.settings.plan_withdrawal)
+
     @cached_property
     def users(self) -> DataFrame:
         return attr.users_by_source(self.pairs, self.settings)
@@ -70,7 +75,7 @@ class Inputs:
 
     @cached_property
     def per_user(self) -> DataFrame:
-        usage = use.usage_by_user_tier(self.tables.actions, self.tables.periods, self.settings)
+        usage = use.usage_by_user_tier(self.plan_actions, self.tables.periods, self.settings)
         return use.actions_per_user(usage, self.pairs, self.settings)
 
     @cached_property
@@ -127,7 +132,7 @@ class Inputs:
 
     @cached_property
     def derived_free_tier_cost(self) -> DataFrame:
-        return use.free_tier_api_cost(self.tables.actions, self.tables.periods, self.pairs, self.settings)
+        return use.free_tier_api_cost(self.plan_actions, self.tables.periods, self.pairs, self.settings)
 
 
 def _report_order() -> list:
@@ -176,7 +181,7 @@ def unlisted_user_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return use.subscription_actions(i.tables.actions, i.tables.periods, i.pairs, i.settings)
+    return use.subscription_actions(i.plan_actions, i.tables.periods, i.pairs, i.settings)
 
 
 def subscription_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +209,8 @@ def free_tier_api_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def free_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return use.free_period_usage(t.actions, t.periods)
+    i = Inputs(spark, data_dir)
+    return use.free_period_usage(i.plan_actions, i.tables.periods, i.settings)
 
 
 # Revenue -------------------------------------------------------------------

@@ -81,6 +81,15 @@ class Tables:
         df = self.raw(name)
         return one_per_key(df, key) if key else df
 
+    def unique_where(self, name: str, condition) -> DataFrame:
+        """Rows matching ``condition``, one per key.
+
+        Copies share every column, so filtering before removing copies keeps the
+        same rows, and the filter reaches the Parquet scan instead of waiting
+        for the de-duplication shuffle.
+        """
+        return one_per_key(self.raw(name).where(condition), KEYS[name])
+
     @property
     def user_sources(self) -> DataFrame:
         return self.raw("user_sources")
