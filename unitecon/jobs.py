@@ -29,20 +29,24 @@ from unitecon.plans import usage as use
 from unitecon.settings import DEFAULTS, Settings
 from unitecon.sources.snapshot import read_snapshot, read_version, write_snapshot
 from unitecon.sources.tables import Tables
-from unitecon.sources.workspace import new_work_dir
+from unitecon.sources.workspace import materialize, new_work_dir
 
 
 class Inputs:
     """The inputs of one data folder and the shared intermediate tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, shared: bool = False):
+        """``shared``: many branches will read the user-source pairs, so compute
+        them once into the checkpoint folder."""
         self.spark = spark
         self.settings = settings
         self.tables = Tables(spark, data_dir)
+        self.shared = shared
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return attr.user_source_pairs(self.tables.user_sources, self.settings)
+        pairs = attr.user_source_pairs(self.tables.user_sources, self.settings)
+        return materialize(pairs) if self.shared else pairs
 
     @cached_property
     def plan_actions(self) -> DataFrame:
@@ -302,31 +306,31 @@ def scan_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).metrics()
+    return Inputs(spark, data_dir, shared=True).metrics()
 
 
 def metric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return rep.metric_defaults(i.metrics(), i.settings)
 
 
 def source_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).detail()
+    return Inputs(spark, data_dir, shared=True).detail()
 
 
 def acquisition_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.acquisition_efficiency(Inputs(spark, data_dir).detail(with_free_quota=False))
+    return rep.acquisition_efficiency(Inputs(spark, data_dir, shared=True).detail(with_free_quota=False))
 
 
 def lifetime_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime-value report as a lazy plan, without writing it."""
-    return Inputs(spark, data_dir).report()
+    return Inputs(spark, data_dir, shared=True).report()
 
 
 def lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the lifetime-value report table and returns it, ordered."""
     out = output_dir or new_work_dir(spark, "lifetime_value")
-    report = Inputs(spark, data_dir).report()
+    report = Inputs(spark, data_dir, shared=True).report()
     version = write_snapshot(report, out, _report_order(), single_file=True)
     return read_version(spark, version, report, _report_order())
 
@@ -335,7 +339,7 @@ def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str
     """The report with cac, margin, package price and free-tier API cost derived
     from the data; writes the four derived lookups and the report."""
     out = output_dir or new_work_dir(spark, "lifetime_value_from_data")
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     derived = {
         "cac": i.derived_cac,
         "profit_margin": i.derived_margin,
@@ -354,7 +358,7 @@ def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str
 def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Stores the lifetime-value report as the current snapshot and reads it back."""
     root = snapshot_dir or new_work_dir(spark, "snapshot_metrics")
-    report = Inputs(spark, data_dir).report()
+    report = Inputs(spark, data_dir, shared=True).report()
     write_snapshot(report, root, _report_order(), single_file=True)
     return read_snapshot(spark, root).coalesce(1).sortWithinPartitions(*_report_order())
 

@@ -17,9 +17,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitecon.sources.workspace import materialize
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def resolve_chains(edges: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ def user_source_pairs(user_sources: DataFrame, settings: Settings = DEFAULTS) ->
     of each, and ``primary`` set on exactly one pair per user (its smallest source).
 
     The table is hash-partitioned by user once; the pair aggregation, the primary
-    flag and later joins on the user all reuse that partitioning.
+    flag and later joins on the user all reuse that partitioning, and every
+    branch of a report shares the same exchange.
     """
     pairs = (
-        user_sources.repartition("user_id")
+        user_sources.where(F.col("user_id").isNotNull())
+        .repartition("user_id")
         .select("user_id", source_label("inkoming_type", settings).alias("source"), "registered_at")
         .groupBy("user_id", "source")
         .agg(F.min("registered_at").alias("first_seen"))
@@ -71,15 +73,20 @@ def source_label_audit(user_sources: DataFrame, campaigns: DataFrame, assumption
 
 
 def unlisted_facts(facts: DataFrame, user_col: str, listed: DataFrame, table_name: str) -> DataFrame:
-    """One row: how many facts (and distinct users) belong to unlisted users."""
-    marked = facts.select(F.col(user_col).alias("_user")).join(
+    """One row: how many facts (and distinct users) belong to unlisted users.
+
+    Facts are counted per user before meeting the user table, so a heavy user
+    arrives as one row.
+    """
+    per_user = facts.groupBy(F.col(user_col).alias("_user")).agg(F.count(F.lit(1)).alias("_n"))
+    marked = per_user.join(
         listed.select(F.col("user_id").alias("_listed")), F.col("_user") == F.col("_listed"), "left"
     )
     unlisted = F.col("_listed").isNull()
     return marked.agg(
-        F.count_if(unlisted).alias("unlisted_rows"),
-        F.count_distinct(F.when(unlisted, F.col("_user"))).alias("unlisted_users"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.coalesce(F.sum(F.when(unlisted, F.col("_n"))), F.lit(0)).alias("unlisted_rows"),
+        F.count_if(unlisted & F.col("_user").isNotNull()).alias("unlisted_users"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
     ).select(
         F.lit(table_name).alias("table_name"),
         "unlisted_rows",

@@ -97,12 +97,17 @@ def payer_conversion_by_cohort(
         "user_id", F.lit(settings.total_label).alias("source"), "start"
     )
     starts = by_source.unionByName(overall)
-    paid = payments.select(F.col("source_name_user_id").alias("_payer"), F.col("datetime").alias("_paid_at"))
+    # Payments shrink to one row per payer and day with the day's first and last
+    # payment time: a window of at least a day holds a payment exactly when some
+    # day's last payment is not before the start and its first is before the end.
+    paid = payments.groupBy(
+        F.col("source_name_user_id").alias("_payer"), F.to_date("datetime").alias("_day")
+    ).agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
     window_end = F.col("start") + F.make_dt_interval(days=F.lit(settings.payer_window_days))
     cond = (
         (F.col("user_id") == F.col("_payer"))
-        & (F.col("_paid_at") >= F.col("start"))
-        & (F.col("_paid_at") < window_end)
+        & (F.col("_last") >= F.col("start"))
+        & (F.col("_first") < window_end)
     )
     converted = starts.join(paid, cond, "left_semi").select("user_id", "source").withColumn("_paid", F.lit(1))
     marked = starts.join(converted, ["user_id", "source"], "left")
