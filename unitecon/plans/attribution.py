@@ -21,13 +21,13 @@ def user_source_pairs(user_sources: DataFrame, settings: Settings = DEFAULTS) ->
     """``user_id, source, first_seen, primary``: distinct pairs, earliest registration
     of each, and ``primary`` set on exactly one pair per user (its smallest source).
 
-    The table is hash-partitioned by user once; the pair aggregation, the primary
-    flag and later joins on the user all reuse that partitioning, and every
-    branch of a report shares the same exchange.
+    Repeated rows are reduced map-side before any shuffle, so a user stored many
+    times moves as one row per label.  The primary flag's window then
+    hash-partitions the distinct pairs by user once; later joins on the user
+    reuse that partitioning, and every branch of a report shares the exchange.
     """
     pairs = (
         user_sources.where(F.col("user_id").isNotNull())
-        .repartition("user_id")
         .select("user_id", source_label("inkoming_type", settings).alias("source"), "registered_at")
         .groupBy("user_id", "source")
         .agg(F.min("registered_at").alias("first_seen"))
