@@ -7,11 +7,14 @@ from unitecon.functions.columns import (
     month_start,
     ratio,
     source_label,
+    sql_double,
+    sql_ratio,
+    sql_string,
     usd_amount,
     week_start,
 )
 
 __all__ = [
     "bucket_index", "exact_sum", "micros_between", "month_start", "ratio",
-    "source_label", "usd_amount", "week_start",
+    "source_label", "sql_double", "sql_ratio", "sql_string", "usd_amount", "week_start",
 ]

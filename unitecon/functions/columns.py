@@ -31,6 +31,21 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def sql_double(x: float) -> str:
+    """A double literal inside a SQL expression string."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def sql_string(value: str) -> str:
+    """A string literal inside a SQL expression string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ratio(numerator: str, denominator: str) -> str:
+    """SQL text of :func:`ratio`, for column lists built as ``selectExpr`` strings."""
+    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
+
+
 def source_label(stored: Column | str, settings: Settings = DEFAULTS) -> Column:
     """The acquisition source of a stored label: NULL becomes ``unknown``.
 

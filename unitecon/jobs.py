@@ -232,6 +232,12 @@ def revenue_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.revenue_by_source_month(i.usd, i.pairs, i.settings)
 
 
+def cohort_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative dollar revenue per user by registration month and months since."""
+    i = Inputs(spark, data_dir)
+    return rev.cohort_revenue(i.usd, i.pairs, i.settings)
+
+
 def income_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.income_by_currency(Inputs(spark, data_dir).usd)
 

@@ -14,19 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unitecon.functions import sql_string
 from unitecon.settings import DEFAULTS, Settings
 
 
-def user_count(key: str = "source", where: Column | None = None) -> Column:
+def user_count(key: str = "source", where: str | None = None) -> Column:
     """Distinct users per group and in the subtotal, without a distinct aggregate.
 
     Valid when the rows hold at most one row per user and group (after a per-user
     reduction) and carry the ``primary`` flag of the user-source pairs: a group
     counts its rows, the subtotal counts each user once through the one row
-    flagged primary.
+    flagged primary.  ``where`` is an optional SQL condition on the rows.
     """
-    cond = F.lit(True) if where is None else where
-    return F.when(F.grouping(key) == 1, F.count_if(cond & F.col("primary"))).otherwise(F.count_if(cond))
+    cond = "true" if where is None else f"({where})"
+    return F.expr(f"CASE WHEN grouping({key}) = 1 THEN count_if({cond} AND primary) ELSE count_if({cond}) END")
 
 
 def with_total(
@@ -37,8 +38,6 @@ def with_total(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     by = list(by)
-    grouped = df.groupingSets([[key, *by], by], key, *by).agg(
-        *aggs, F.grouping(key).alias("_subtotal")
-    )
-    label = F.when(F.col("_subtotal") == 1, F.lit(settings.total_label)).otherwise(F.col(key))
-    return grouped.withColumn(key, label).drop("_subtotal")
+    grouped = df.groupingSets([[key, *by], by], key, *by).agg(*aggs, F.expr(f"grouping({key}) AS _subtotal"))
+    label = f"CASE WHEN _subtotal = 1 THEN {sql_string(settings.total_label)} ELSE {key} END AS {key}"
+    return grouped.selectExpr(*[label if c == key else c for c in grouped.columns if c != "_subtotal"])

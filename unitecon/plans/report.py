@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.functions import ratio
+from unitecon.functions import sql_double, sql_ratio
 from unitecon.plans import acquisition as acq
 from unitecon.plans import referrals as ref
 from unitecon.plans import revenue as rev
@@ -50,8 +50,8 @@ EFFICIENCY = [
 REPORT = [*EFFICIENCY, "cltv"]
 
 
-def _or_null(df: DataFrame, name: str, dtype: str = "double") -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
+def _or_null(columns: list[str], name: str, dtype: str = "double") -> str:
+    return name if name in columns else f"CAST(NULL AS {dtype}) AS {name}"
 
 
 def finance_lookup(assumptions: DataFrame) -> DataFrame:
@@ -99,19 +99,24 @@ def source_metrics(
     if free_quota is not None:
         wide = wide.join(free_quota, "source", "left")
     wide = wide.join(lookup.select("source", *ASSUMPTIONS), "source", "left")
-    return wide.select(
+    columns = wide.columns
+    return wide.selectExpr(
         "source", "user_tot_number", *REVENUE, *COSTS, "total_spent_acquisition_corrected",
-        *[_or_null(wide, c) for c in RATIOS], *ASSUMPTIONS,
+        *[_or_null(columns, c) for c in RATIOS], *ASSUMPTIONS,
     )
 
 
 def metric_defaults(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Report defaults filled in and revenue measures renamed; acquisition left as is."""
-    def zero(c: str, alias: str | None = None) -> Column:
-        z = F.lit(0) if c in _LONGS else F.lit(0.0)
-        return F.coalesce(F.col(c), z).alias(alias or c)
+    def zero(c: str, alias: str | None = None) -> str:
+        z = "0" if c in _LONGS else sql_double(0.0)
+        return f"coalesce({c}, {z}) AS {alias or c}"
 
-    return metrics.select(
+    def default(c: str, value: float) -> str:
+        return f"coalesce({c}, {sql_double(value)}) AS {c}"
+
+    # One selectExpr builds the whole column list in a single call.
+    return metrics.selectExpr(
         "source", "user_tot_number",
         zero("total_income", "total_income_usd"),
         zero("num_paid_times", "payment_operations"),
@@ -120,9 +125,9 @@ def metric_defaults(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         "total_spent_acquisition_corrected",
         *[zero(c) for c in ["profit_margin", "cost_of_free_packages_usd", "cost_of_free_gifts_usd",
                             "cost_on_api_free_subscription_usd"]],
-        F.coalesce(F.col("avg_pct_spent_from_package"), F.lit(settings.default_use_rate)).alias("avg_pct_spent_from_package"),
-        F.coalesce(F.col("avg_pct_spent_from_gift"), F.lit(settings.default_use_rate)).alias("avg_pct_spent_from_gift"),
-        F.coalesce(F.col("avg_package_price_usd"), F.lit(settings.default_package_price)).alias("avg_package_price_usd"),
+        default("avg_pct_spent_from_package", settings.default_use_rate),
+        default("avg_pct_spent_from_gift", settings.default_use_rate),
+        default("avg_package_price_usd", settings.default_package_price),
     )
 
 
@@ -130,43 +135,41 @@ def source_detail(defaults: DataFrame, lookup: DataFrame, funnel: DataFrame) ->
     """Sources with users: all measures, cac, referral counts and per-user free-offer costs."""
     d = (
         defaults.where(F.col("user_tot_number") > 0)
-        .join(lookup.select("source", F.col("cac").alias("_cac")), "source", "left")
+        .join(lookup.selectExpr("source", "cac AS _cac"), "source", "left")
         .join(funnel, "source", "left")
     )
-    n = F.col("user_tot_number")
-    return d.select(
-        F.col("source").alias("incoming_type"), "user_tot_number", "total_income_usd", "payment_operations",
+    n = "user_tot_number"
+    return d.selectExpr(
+        "source AS incoming_type", "user_tot_number", "total_income_usd", "payment_operations",
         "uniq_users_paid", *PURCHASES, *COSTS, *RATIOS, "total_spent_acquisition_corrected",
-        F.coalesce(F.col("_cac"), F.lit(0.0)).alias("cac"),
+        f"coalesce(_cac, {sql_double(0.0)}) AS cac",
         *REFERRALS, "profit_margin", "avg_package_price_usd",
-        ratio(F.col("cost_of_free_packages_usd") * F.col("avg_pct_spent_from_package"), n).alias(
-            "cost_of_free_packages_per_user_usd"),
-        ratio(F.col("cost_of_free_gifts_usd") * F.col("avg_pct_spent_from_gift"), n).alias(
-            "cost_of_free_gifts_per_user"),
-        ratio("cost_on_api_free_subscription_usd", n).alias("cost_on_api_free_subscription_per_user"),
+        sql_ratio("cost_of_free_packages_usd * avg_pct_spent_from_package", n)
+        + " AS cost_of_free_packages_per_user_usd",
+        sql_ratio("cost_of_free_gifts_usd * avg_pct_spent_from_gift", n) + " AS cost_of_free_gifts_per_user",
+        sql_ratio("cost_on_api_free_subscription_usd", n) + " AS cost_on_api_free_subscription_per_user",
     )
 
 
 def acquisition_efficiency(detail: DataFrame) -> DataFrame:
     """Cost per user, cost per paying user and conversion to payment, per source."""
-    spend = F.col("total_spent_acquisition_corrected")
-    return detail.select(
+    spend = "total_spent_acquisition_corrected"
+    return detail.selectExpr(
         *EFFICIENCY[:-3],
-        F.coalesce(ratio(spend, "user_tot_number"), F.lit(0.0)).alias("cpu"),
-        F.when(F.col("uniq_users_paid") > 0, ratio(spend, "uniq_users_paid")).alias("cppu"),
-        ratio("uniq_users_paid", "user_tot_number").alias("conversion_to_payments"),
+        f"coalesce({sql_ratio(spend, 'user_tot_number')}, {sql_double(0.0)}) AS cpu",
+        f"CASE WHEN uniq_users_paid > 0 THEN {sql_ratio(spend, 'uniq_users_paid')} END AS cppu",
+        f"{sql_ratio('uniq_users_paid', 'user_tot_number')} AS conversion_to_payments",
     )
 
 
 def lifetime_value(efficiency: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Adds customer lifetime value and orders sources by users, then label."""
     cltv = (
-        F.col("conversion_to_payments") * F.col("profit_margin") * F.col("avg_package_price_usd")
-        * F.lit(settings.lifetime_purchases)
-        - F.col("cac") - F.col("cost_of_free_packages_per_user_usd") - F.col("cost_of_free_gifts_per_user")
-        - F.col("cost_on_api_free_subscription_per_user")
+        f"conversion_to_payments * profit_margin * avg_package_price_usd * {sql_double(settings.lifetime_purchases)}"
+        " - cac - cost_of_free_packages_per_user_usd - cost_of_free_gifts_per_user"
+        " - cost_on_api_free_subscription_per_user"
     )
-    return efficiency.select(*EFFICIENCY, cltv.alias("cltv")).orderBy(
+    return efficiency.selectExpr(*EFFICIENCY, f"{cltv} AS cltv").orderBy(
         F.desc("user_tot_number"), F.asc("incoming_type")
     )
 

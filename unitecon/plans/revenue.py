@@ -9,10 +9,10 @@ user-source pairs; payers are counted afresh for the subtotal row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitecon.functions import month_start, ratio, usd_amount
+from unitecon.functions import month_start, ratio, sql_string, usd_amount
 from unitecon.functions.columns import MONEY
 from unitecon.operators import user_count, with_total
 from unitecon.plans.sql_base import msum, statement
@@ -39,9 +39,9 @@ def payments_in_usd(usd: DataFrame) -> DataFrame:
 
 
 def _purchase_counts(settings: Settings) -> list:
-    pkg = [F.count_if(F.col("combined_paid_for_name") == label).alias(f"num_bought_pkg_{s}")
+    pkg = [F.expr(f"count_if(combined_paid_for_name = {sql_string(label)}) AS num_bought_pkg_{s}")
            for label, s in settings.package_labels]
-    tariff = [F.count_if(F.col("details") == label).alias(f"num_bought_tarif_{s}")
+    tariff = [F.expr(f"count_if(details = {sql_string(label)}) AS num_bought_tarif_{s}")
               for label, s in settings.tariff_labels]
     return pkg + tariff
 
@@ -64,9 +64,9 @@ def revenue_by_source(usd: DataFrame, pairs: DataFrame, settings: Settings = DEF
     return with_total(
         joined,
         [
-            F.sum("_income").cast("double").alias("total_income"),
-            F.sum("_payments").alias("num_paid_times"),
-            *[F.sum(c).alias(c) for c in counts],
+            F.expr("CAST(sum(_income) AS DOUBLE) AS total_income"),
+            F.expr("sum(_payments) AS num_paid_times"),
+            *[F.expr(f"sum({c}) AS {c}") for c in counts],
             user_count().alias("num_user_who_pays"),
         ],
         settings=settings,
@@ -96,6 +96,76 @@ def revenue_by_source_month(usd: DataFrame, pairs: DataFrame, settings: Settings
     )
 
 
+def cohort_revenue(usd: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How revenue per user builds up after registration: per source (and total),
+    registration month and month since registration, the cohort's dollar revenue
+    in that month, cumulated to its end, per cohort member, and the members who
+    have paid by then.
+
+    A user's cohort under a source is the month of their earliest registration
+    with that label; the subtotal takes their earliest registration under any
+    label, so each user sits in exactly one total cohort.  Every month from 0 up
+    to the last month holding a payment or registration appears, empty ones with
+    0.  A payment dated before the registration month counts in month 0; users
+    without a registration time and payments without a time have no month and
+    are left out, as are payments of users missing from the user table.
+
+    Payments shrink to one row per payer and month before meeting the users, the
+    month totals are summed per cohort map-side, and only the small
+    cohort-by-month grid is windowed.
+    """
+    by_source = pairs.where(F.col("first_seen").isNotNull()).select(
+        "user_id", "source", month_start("first_seen").alias("cohort_month")
+    )
+    overall = (
+        pairs.groupBy("user_id").agg(F.min("first_seen").alias("_first"))
+        .where(F.col("_first").isNotNull())
+        .select("user_id", F.lit(settings.total_label).alias("source"), month_start("_first").alias("cohort_month"))
+    )
+    starts = by_source.unionByName(overall)
+    per_month = usd.where(F.col("datetime").isNotNull()).groupBy(
+        "user_id", month_start("datetime").alias("pay_month")
+    ).agg(F.sum(F.col("income_usd").cast(MONEY)).alias("_income"))
+    # The last month of the data: one value, reduced map-side on both inputs.
+    last = (
+        per_month.select(F.col("pay_month").alias("_month"))
+        .unionByName(starts.select(F.col("cohort_month").alias("_month")))
+        .agg(F.max("_month"))
+        .scalar()
+    )
+
+    def months_since(month: str) -> Column:
+        return F.greatest(F.lit(0), F.months_between(F.col(month), F.col("cohort_month")).cast("int"))
+
+    keys = ["source", "cohort_month", "months_since"]
+    monthly = per_month.join(starts, "user_id").groupBy(
+        "source", "cohort_month", months_since("pay_month").alias("months_since")
+    ).agg(F.sum("_income").alias("_income"))
+    first_paid = per_month.groupBy("user_id").agg(F.min("pay_month").alias("_first_paid"))
+    new_payers = first_paid.join(starts, "user_id").groupBy(
+        "source", "cohort_month", months_since("_first_paid").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("_new_payers"))
+    sizes = starts.groupBy("source", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    if last is None:
+        span = F.lit(None).cast("int")
+    else:
+        span = F.greatest(F.lit(0), F.months_between(F.lit(last), F.col("cohort_month")).cast("int"))
+    grid = sizes.withColumn("months_since", F.explode(F.sequence(F.lit(0), span)))
+    joined = grid.join(monthly, keys, "left").join(new_payers, keys, "left")
+    upto = Window.partitionBy("source", "cohort_month").orderBy("months_since").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    income = F.coalesce(F.col("_income"), F.lit(0).cast(MONEY))
+    cumulative = F.sum(income).over(upto).cast("double")
+    return joined.select(
+        "source", "cohort_month", F.col("months_since").cast("int").alias("months_since"), "cohort_users",
+        income.cast("double").alias("revenue_usd"),
+        cumulative.alias("cumulative_revenue_usd"),
+        (cumulative / F.col("cohort_users")).alias("cumulative_revenue_per_user"),
+        F.sum(F.coalesce(F.col("_new_payers"), F.lit(0))).over(upto).alias("cumulative_payers"),
+    )
+
+
 def income_by_currency(usd: DataFrame) -> DataFrame:
     """Per month and stored currency: payments, amounts, dollar value, missing amounts."""
     return usd.groupBy(month_start("datetime").alias("month_start"), F.col("recieved_currency").alias("currency")).agg(
@@ -223,3 +293,68 @@ ARPU_BY_SOURCE_SQL = statement(
     FROM users LEFT JOIN revenue USING (source)
     """,
 )
+
+COHORT_REVENUE_BY_SOURCE_SQL = statement(
+    """
+    starts AS (
+        SELECT user_id, source, CAST(date_trunc('month', first_seen) AS DATE) AS cohort_month
+        FROM pairs WHERE first_seen IS NOT NULL
+        UNION ALL
+        SELECT user_id, 'total', CAST(date_trunc('month', min(first_seen)) AS DATE)
+        FROM pairs GROUP BY user_id HAVING min(first_seen) IS NOT NULL
+    )
+    """,
+    """
+    pm AS (
+        SELECT user_id, CAST(date_trunc('month', datetime) AS DATE) AS pay_month,
+               sum(CAST(income_usd AS DECIMAL(28,10))) AS inc
+        FROM usd WHERE datetime IS NOT NULL GROUP BY 1, 2
+    )
+    """,
+    """
+    last AS (
+        SELECT max(m) AS last_month FROM (
+            SELECT pay_month AS m FROM pm UNION ALL SELECT cohort_month FROM starts
+        )
+    )
+    """,
+    """
+    grid AS (
+        SELECT s.source, s.cohort_month, s.cohort_users,
+               unnest(generate_series(0, greatest(0, datediff('month', s.cohort_month, l.last_month))))
+                   AS months_since
+        FROM (SELECT source, cohort_month, count(*) AS cohort_users FROM starts GROUP BY 1, 2) s, last l
+    )
+    """,
+    """
+    monthly AS (
+        SELECT st.source, st.cohort_month,
+               greatest(0, datediff('month', st.cohort_month, pm.pay_month)) AS months_since,
+               sum(pm.inc) AS inc
+        FROM pm JOIN starts st USING (user_id) GROUP BY 1, 2, 3
+    )
+    """,
+    """
+    firsts AS (
+        SELECT st.source, st.cohort_month,
+               greatest(0, datediff('month', st.cohort_month, f.first_month)) AS months_since,
+               count(*) AS new_payers
+        FROM (SELECT user_id, min(pay_month) AS first_month FROM pm GROUP BY 1) f
+        JOIN starts st USING (user_id) GROUP BY 1, 2, 3
+    )
+    """,
+    final="""
+    SELECT g.source, g.cohort_month, CAST(g.months_since AS INTEGER) AS months_since, g.cohort_users,
+           CAST(coalesce(m.inc, 0) AS DOUBLE) AS revenue_usd,
+           CAST(sum(coalesce(m.inc, 0)) OVER w AS DOUBLE) AS cumulative_revenue_usd,
+           CAST(sum(coalesce(m.inc, 0)) OVER w AS DOUBLE) / g.cohort_users AS cumulative_revenue_per_user,
+           sum(coalesce(f.new_payers, 0)) OVER w AS cumulative_payers
+    FROM grid g
+    LEFT JOIN monthly m ON m.source = g.source AND m.cohort_month = g.cohort_month
+                       AND m.months_since = g.months_since
+    LEFT JOIN firsts f ON f.source = g.source AND f.cohort_month = g.cohort_month
+                      AND f.months_since = g.months_since
+    WINDOW w AS (PARTITION BY g.source, g.cohort_month ORDER BY g.months_since
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    """,
+)

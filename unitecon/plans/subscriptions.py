@@ -109,7 +109,7 @@ def free_to_paid_conversion(periods: DataFrame, pairs: DataFrame, settings: Sett
     )
     counted = with_total(
         marked,
-        [user_count().alias("free_users"), user_count(where=F.col("_converted")).alias("converted_users")],
+        [user_count().alias("free_users"), user_count(where="_converted").alias("converted_users")],
         settings=settings,
     )
     return counted.withColumn("conversion", ratio("converted_users", "free_users"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.functions import ratio
+from unitecon.functions import ratio, sql_ratio, sql_string
 from unitecon.functions.columns import MONEY
 from unitecon.operators import user_count, with_total, within_periods
 from unitecon.plans.sql_base import msum, statement
@@ -118,33 +118,33 @@ def free_quota_usage(per_subscription: DataFrame, settings: Settings = DEFAULTS)
 
 def cost_by_user(actions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per user: exact cost sums, priced and total action counts, per type and overall."""
-    cost = F.col("cost").cast(MONEY)
+    cost = f"CAST(cost AS {MONEY})"
     per_type = []
     for t, s in settings.action_suffixes:
-        is_t = F.col("action_type") == t
+        is_t = f"action_type = {sql_string(t)}"
         per_type += [
-            F.sum(F.when(is_t, cost)).alias(f"_sum_{s}"),
-            F.count(F.when(is_t, F.col("cost"))).alias(f"_priced_{s}"),
-            F.count_if(is_t).alias(f"_n_{s}"),
+            f"sum(CASE WHEN {is_t} THEN {cost} END) AS _sum_{s}",
+            f"count(CASE WHEN {is_t} THEN cost END) AS _priced_{s}",
+            f"count_if({is_t}) AS _n_{s}",
         ]
-    return actions.groupBy("user_id").agg(
-        *per_type, F.sum(cost).alias("_sum_all"), F.count(F.lit(1)).alias("_rows")
-    )
+    exprs = [*per_type, f"sum({cost}) AS _sum_all", "count(1) AS _rows"]
+    return actions.groupBy("user_id").agg(*[F.expr(e) for e in exprs])
 
 
 def action_costs(actions: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per source and total: API cost and counts of billable actions by type."""
     joined = cost_by_user(actions, settings).join(pairs.select("user_id", "source"), "user_id")
     parts = [c for _, s in settings.action_suffixes for c in (f"_sum_{s}", f"_priced_{s}", f"_n_{s}")]
-    summed = with_total(joined, [F.sum(c).alias(c) for c in [*parts, "_sum_all", "_rows"]], settings=settings)
+    summed = with_total(joined, [F.expr(f"sum({c}) AS {c}") for c in [*parts, "_sum_all", "_rows"]],
+                        settings=settings)
     sfx = [s for _, s in settings.action_suffixes]
-    return summed.select(
+    return summed.selectExpr(
         "source",
-        *[ratio(F.col(f"_sum_{s}").cast("double"), f"_priced_{s}").alias(f"avg_cost_{s}") for s in sfx],
-        *[F.col(f"_n_{s}").alias(f"num_actions_{s}") for s in sfx],
-        *[F.col(f"_sum_{s}").cast("double").alias(f"spent_total_actions_{s}") for s in sfx],
-        F.col("_sum_all").cast("double").alias("total_spent_api"),
-        F.col("_rows").alias("paid_operations_count"),
+        *[f"{sql_ratio(f'CAST(_sum_{s} AS DOUBLE)', f'_priced_{s}')} AS avg_cost_{s}" for s in sfx],
+        *[f"_n_{s} AS num_actions_{s}" for s in sfx],
+        *[f"CAST(_sum_{s} AS DOUBLE) AS spent_total_actions_{s}" for s in sfx],
+        "CAST(_sum_all AS DOUBLE) AS total_spent_api",
+        "_rows AS paid_operations_count",
     )
 
 
