@@ -25,6 +25,7 @@ CHECKED = {
     "revenue_by_source": (jobs.revenue_by_source, revenue.REVENUE_BY_SOURCE_SQL),
     "revenue_by_source_month": (jobs.revenue_by_source_month, revenue.REVENUE_BY_SOURCE_MONTH_SQL),
     "cohort_revenue_by_source": (jobs.cohort_revenue_by_source, revenue.COHORT_REVENUE_BY_SOURCE_SQL),
+    "payback_by_source": (jobs.payback_by_source, revenue.PAYBACK_BY_SOURCE_SQL),
     "income_by_currency": (jobs.income_by_currency, revenue.INCOME_BY_CURRENCY_SQL),
     "package_price_by_source": (jobs.package_price_by_source, revenue.PACKAGE_PRICE_BY_SOURCE_SQL),
     "arpu_by_source": (jobs.arpu_by_source, revenue.ARPU_BY_SOURCE_SQL),

@@ -43,3 +43,30 @@ def test_cohort_revenue_builds_up_month_by_month(spark):
 
 def test_cohort_revenue_of_empty_tables_is_empty(spark):
     assert jobs.cohort_revenue_by_source(spark, write_tables(spark, {})).count() == 0
+
+
+def test_payback_pools_only_cohorts_the_data_covers(spark):
+    tables = {
+        "user_sources": [user(1, "ads", "01-10"), user(2, "ads", "02-10"), user(4, "ads", "03-10"),
+                         user(3, "organic", "01-20"), user(5, "tv", "01-25")],
+        "ad_campaigns": [(1, "ads", dt.date(2024, 1, 1), 6.0, "net"), (2, "tv", dt.date(2024, 1, 1), 10.0, "net")],
+        "income_ledger": [
+            payment(1, 1, "package", "Text", 100.0, "RUB", ts("01-15")),
+            payment(2, 1, "package", "Text", 200.0, "RUB", ts("03-15")),
+            payment(3, 2, "package", "Text", 300.0, "RUB", ts("02-15")),
+        ],
+    }
+    rows = {r.source: r for r in jobs.payback_by_source(spark, write_tables(spark, tables)).collect()}
+    assert set(rows) == {"ads", "organic", "tv", "total"}
+    # ads: cost 6 over 3 users; month 0 pools all three cohorts (4 / 3 per user),
+    # month 1 only January and February (4 / 2), which reaches the cost of 2.
+    ads = rows["ads"]
+    assert (ads.cac, ads.cohort_users, ads.months_covered, ads.payback_months) == (2.0, 3, 2, 1)
+    assert ads.revenue_per_user_to_date == pytest.approx(2.0)
+    # No spend: paid back at once, even with no revenue.
+    assert (rows["organic"].cac, rows["organic"].payback_months, rows["organic"].revenue_per_user_to_date) == (0.0, 0, 0.0)
+    # Spend but no revenue: never paid back.
+    assert (rows["tv"].cac, rows["tv"].payback_months) == (10.0, None)
+    total = rows["total"]
+    assert (total.cac, total.cohort_users, total.months_covered, total.payback_months) == (16.0 / 5, 5, 2, None)
+    assert total.revenue_per_user_to_date == pytest.approx(6.0 / 5)

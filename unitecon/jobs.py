@@ -61,6 +61,10 @@ class Inputs:
     def usd(self) -> DataFrame:
         return rev.dollar_payments(self.tables.payments, self.settings)
 
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        return rev.cohort_grid(self.usd, self.pairs, self.settings)
+
     @cached_property
     def revenue(self) -> DataFrame:
         return rev.revenue_by_source(self.usd, self.pairs, self.settings)
@@ -234,8 +238,13 @@ def revenue_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative dollar revenue per user by registration month and months since."""
-    i = Inputs(spark, data_dir)
-    return rev.cohort_revenue(i.usd, i.pairs, i.settings)
+    return rev.cohort_revenue(Inputs(spark, data_dir).cohorts)
+
+
+def payback_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months until each source's users pay back their acquisition cost."""
+    i = Inputs(spark, data_dir, shared=True)
+    return rev.payback_by_source(i.cohorts, i.derived_cac)
 
 
 def income_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from unitecon.functions import month_start, ratio, sql_string, usd_amount
 from unitecon.functions.columns import MONEY
 from unitecon.operators import user_count, with_total
+from unitecon.plans.acquisition import _ACQUISITION, _SPEND
 from unitecon.plans.sql_base import msum, statement
 from unitecon.settings import DEFAULTS, Settings
 
@@ -96,11 +97,10 @@ def revenue_by_source_month(usd: DataFrame, pairs: DataFrame, settings: Settings
     )
 
 
-def cohort_revenue(usd: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How revenue per user builds up after registration: per source (and total),
-    registration month and month since registration, the cohort's dollar revenue
-    in that month, cumulated to its end, per cohort member, and the members who
-    have paid by then.
+def cohort_grid(usd: DataFrame, pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per source (and total), registration month and month since registration:
+    the cohort's size, its exact dollar revenue in that month (``_income``) and
+    up to its end (``_cumulative``), and the members who have paid by then.
 
     A user's cohort under a source is the month of their earliest registration
     with that label; the subtotal takes their earliest registration under any
@@ -156,13 +156,57 @@ def cohort_revenue(usd: DataFrame, pairs: DataFrame, settings: Settings = DEFAUL
         Window.unboundedPreceding, Window.currentRow
     )
     income = F.coalesce(F.col("_income"), F.lit(0).cast(MONEY))
-    cumulative = F.sum(income).over(upto).cast("double")
     return joined.select(
         "source", "cohort_month", F.col("months_since").cast("int").alias("months_since"), "cohort_users",
-        income.cast("double").alias("revenue_usd"),
+        income.alias("_income"),
+        F.sum(income).over(upto).alias("_cumulative"),
+        F.sum(F.coalesce(F.col("_new_payers"), F.lit(0))).over(upto).alias("cumulative_payers"),
+    )
+
+
+def cohort_revenue(grid: DataFrame) -> DataFrame:
+    """How revenue per user builds up after registration: per source (and total),
+    registration month and month since registration, the cohort's dollar revenue
+    in that month, cumulated to its end, per cohort member, and the members who
+    have paid by then (see :func:`cohort_grid` for who belongs where)."""
+    cumulative = F.col("_cumulative").cast("double")
+    return grid.select(
+        "source", "cohort_month", "months_since", "cohort_users",
+        F.col("_income").cast("double").alias("revenue_usd"),
         cumulative.alias("cumulative_revenue_usd"),
         (cumulative / F.col("cohort_users")).alias("cumulative_revenue_per_user"),
-        F.sum(F.coalesce(F.col("_new_payers"), F.lit(0))).over(upto).alias("cumulative_payers"),
+        "cumulative_payers",
+    )
+
+
+def payback_by_source(grid: DataFrame, cac: DataFrame) -> DataFrame:
+    """Months until a source's users have paid back what acquiring one cost.
+
+    Cohorts are pooled by month since registration; month ``m`` pools only the
+    cohorts the data covers that far, so young cohorts do not drag the curve
+    down.  ``payback_months`` is the first month whose pooled cumulative revenue
+    per user reaches the source's acquisition cost per user (``cac``, spend as
+    the report counts it over all users of the source); NULL when it never does
+    or the cost is unknown.  Also returned: the cohort members, the months the
+    data covers and the revenue per member so far.
+
+    The grid holds one row per cohort and month, so both groupings here are small.
+    """
+    pooled = grid.groupBy("source", "months_since").agg(
+        F.sum("cohort_users").alias("_users"),
+        F.sum("_cumulative").alias("_cumulative"),
+        F.sum("_income").alias("_income"),
+    ).join(cac, "source", "left")
+    per_user = ratio("_cumulative", "_users")
+    return pooled.groupBy("source", "cac").agg(
+        F.max(F.when(F.col("months_since") == 0, F.col("_users"))).alias("cohort_users"),
+        F.max("months_since").alias("months_covered"),
+        F.sum("_income").alias("_revenue"),
+        F.min(F.when(per_user >= F.col("cac"), F.col("months_since"))).alias("payback_months"),
+    ).select(
+        "source", "cac", "cohort_users", "months_covered",
+        ratio("_revenue", "cohort_users").alias("revenue_per_user_to_date"),
+        "payback_months",
     )
 
 
@@ -294,7 +338,7 @@ ARPU_BY_SOURCE_SQL = statement(
     """,
 )
 
-COHORT_REVENUE_BY_SOURCE_SQL = statement(
+_COHORTS = (
     """
     starts AS (
         SELECT user_id, source, CAST(date_trunc('month', first_seen) AS DATE) AS cohort_month
@@ -343,18 +387,57 @@ COHORT_REVENUE_BY_SOURCE_SQL = statement(
         JOIN starts st USING (user_id) GROUP BY 1, 2, 3
     )
     """,
+    """
+    cohorts AS (
+        SELECT g.source, g.cohort_month, CAST(g.months_since AS INTEGER) AS months_since, g.cohort_users,
+               coalesce(m.inc, 0) AS inc,
+               sum(coalesce(m.inc, 0)) OVER w AS cum,
+               sum(coalesce(f.new_payers, 0)) OVER w AS cumulative_payers
+        FROM grid g
+        LEFT JOIN monthly m ON m.source = g.source AND m.cohort_month = g.cohort_month
+                           AND m.months_since = g.months_since
+        LEFT JOIN firsts f ON f.source = g.source AND f.cohort_month = g.cohort_month
+                          AND f.months_since = g.months_since
+        WINDOW w AS (PARTITION BY g.source, g.cohort_month ORDER BY g.months_since
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    )
+    """,
+)
+
+COHORT_REVENUE_BY_SOURCE_SQL = statement(
+    *_COHORTS,
+    final="""
+    SELECT source, cohort_month, months_since, cohort_users, CAST(inc AS DOUBLE) AS revenue_usd,
+           CAST(cum AS DOUBLE) AS cumulative_revenue_usd, CAST(cum AS DOUBLE) / cohort_users
+               AS cumulative_revenue_per_user,
+           cumulative_payers
+    FROM cohorts
+    """,
+)
+
+PAYBACK_BY_SOURCE_SQL = statement(
+    *_COHORTS,
+    _SPEND, _ACQUISITION, _USERS,
+    """
+    cac AS (
+        SELECT source, total_spent_acquisition_corrected / user_tot_number AS cac
+        FROM acquisition JOIN users USING (source)
+    )
+    """,
+    """
+    pooled AS (
+        SELECT source, months_since, sum(cohort_users) AS users, sum(cum) AS cum, sum(inc) AS inc
+        FROM cohorts GROUP BY 1, 2
+    )
+    """,
     final="""
-    SELECT g.source, g.cohort_month, CAST(g.months_since AS INTEGER) AS months_since, g.cohort_users,
-           CAST(coalesce(m.inc, 0) AS DOUBLE) AS revenue_usd,
-           CAST(sum(coalesce(m.inc, 0)) OVER w AS DOUBLE) AS cumulative_revenue_usd,
-           CAST(sum(coalesce(m.inc, 0)) OVER w AS DOUBLE) / g.cohort_users AS cumulative_revenue_per_user,
-           sum(coalesce(f.new_payers, 0)) OVER w AS cumulative_payers
-    FROM grid g
-    LEFT JOIN monthly m ON m.source = g.source AND m.cohort_month = g.cohort_month
-                       AND m.months_since = g.months_since
-    LEFT JOIN firsts f ON f.source = g.source AND f.cohort_month = g.cohort_month
-                      AND f.months_since = g.months_since
-    WINDOW w AS (PARTITION BY g.source, g.cohort_month ORDER BY g.months_since
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    SELECT p.source, c.cac,
+           max(CASE WHEN p.months_since = 0 THEN p.users END) AS cohort_users,
+           max(p.months_since) AS months_covered,
+           CAST(sum(p.inc) AS DOUBLE) / max(CASE WHEN p.months_since = 0 THEN p.users END)
+               AS revenue_per_user_to_date,
+           min(CASE WHEN CAST(p.cum AS DOUBLE) / p.users >= c.cac THEN p.months_since END) AS payback_months
+    FROM pooled p LEFT JOIN cac c USING (source)
+    GROUP BY p.source, c.cac
     """,
 )
