@@ -51,7 +51,10 @@ class Inputs:
     @cached_property
     def plan_actions(self) -> DataFrame:
         """One row per action charged to a subscription plan."""
-        return self.tables.unique_where("paid_actions", F.col("withdrawal_type") == self.settings.plan_withdrawal)
+        return self.tables.unique_where(
+            "paid_actions", F.col("withdrawal_type") == self.settings.plan_withdrawal,
+            ["user_id", "datetime", "action_type", "withdrawal_type", "cost"],
+        )
 
     @cached_property
     def users(self) -> DataFrame:
@@ -71,7 +74,8 @@ class Inputs:
 
     @cached_property
     def costs(self) -> DataFrame:
-        return use.action_costs(self.tables.actions, self.pairs, self.settings)
+        actions = self.tables.unique_columns("paid_actions", ["user_id", "action_type", "cost"])
+        return use.action_costs(actions, self.pairs, self.settings)
 
     @cached_property
     def acquisition(self) -> DataFrame:

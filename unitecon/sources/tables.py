@@ -51,13 +51,20 @@ def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
-def one_per_key(df: DataFrame, key: str) -> DataFrame:
+def one_per_key(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Keep one row per key value; rows sharing a key are copies of one fact.
 
-    Spark plans this as a hash aggregate with map-side combine, so even a key
-    repeated in a third of all rows shrinks to one row per map task before the
-    shuffle.
+    With ``columns`` (the columns the caller reads), copies are removed over the
+    key and those columns only.  Every column of a copy is alike, so this keeps
+    the same rows, and Spark plans it as a hash aggregate grouped on all of them
+    (map-side combine, skipped when it does not reduce), reading only those
+    columns.  Without ``columns`` it keeps the whole row; Spark then carries the
+    other columns in ``first`` buffers, which turns a table with string columns
+    into a sort-based aggregate.  Either way a key repeated in a third of all
+    rows shrinks to one row per map task before the shuffle.
     """
+    if columns is not None:
+        return df.select(key, *[c for c in columns if c != key]).distinct()
     return df.dropDuplicates([key])
 
 
@@ -81,14 +88,19 @@ class Tables:
         df = self.raw(name)
         return one_per_key(df, key) if key else df
 
-    def unique_where(self, name: str, condition) -> DataFrame:
-        """Rows matching ``condition``, one per key.
+    def unique_where(self, name: str, condition, columns: list[str] | None = None) -> DataFrame:
+        """Rows matching ``condition``, one per key (only ``columns`` and the key,
+        if given).
 
         Copies share every column, so filtering before removing copies keeps the
         same rows, and the filter reaches the Parquet scan instead of waiting
         for the de-duplication shuffle.
         """
-        return one_per_key(self.raw(name).where(condition), KEYS[name])
+        return one_per_key(self.raw(name).where(condition), KEYS[name], columns)
+
+    def unique_columns(self, name: str, columns: list[str]) -> DataFrame:
+        """One row per key of a fact table, holding the key and ``columns`` only."""
+        return one_per_key(self.raw(name), KEYS[name], columns)
 
     @property
     def user_sources(self) -> DataFrame:
@@ -100,7 +112,9 @@ class Tables:
 
     @property
     def periods(self) -> DataFrame:
-        return self.unique("user_subscriptions")
+        # Jobs read five of the six columns, so copies are removed over whole rows
+        # (a hash aggregate) rather than carrying strings in aggregate buffers.
+        return self.unique_columns("user_subscriptions", self.raw("user_subscriptions").columns)
 
     @property
     def payments(self) -> DataFrame:
