@@ -62,7 +62,11 @@ class Inputs:
 
     @cached_property
     def usd(self) -> DataFrame:
-        return rev.dollar_payments(self.tables.payments, self.settings)
+        payments = self.tables.unique_columns(
+            "income_ledger",
+            ["source_name_user_id", "purpose", "details", "recieved", "recieved_currency", "datetime"],
+        )
+        return rev.dollar_payments(payments, self.settings)
 
     @cached_property
     def cohorts(self) -> DataFrame:
