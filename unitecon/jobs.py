@@ -431,12 +431,14 @@ def payer_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serving cost and cash -----------------------------------------------------
 
 def api_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fin.api_cost_by_day(Tables(spark, data_dir).actions)
+    actions = Tables(spark, data_dir).unique_columns("paid_actions", ["user_id", "datetime", "action_type", "cost"])
+    return fin.api_cost_by_day(actions)
 
 
 def daily_finance(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return fin.daily_finance(i.tables.actions, i.usd, i.tables.campaigns)
+    actions = i.tables.unique_columns("paid_actions", ["datetime", "cost"])
+    return fin.daily_finance(actions, i.usd, i.tables.campaigns)
 
 
 def top_cost_users(spark: SparkSession, data_dir: str) -> DataFrame:
