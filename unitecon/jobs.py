@@ -456,7 +456,8 @@ def late_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     t = i.tables
-    return fin.user_unit_economics(t.user_sources, t.actions, t.periods, i.usd, i.settings)
+    actions = t.unique_columns("paid_actions", ["user_id", "datetime", "cost"])
+    return fin.user_unit_economics(t.user_sources, actions, t.periods, i.usd, i.settings)
 
 
 # Subscription periods ------------------------------------------------------
