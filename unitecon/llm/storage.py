@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from unitecon.sources.workspace import new_work_dir
+from unitecon.sources.workspace import checkpoint_root, new_work_dir
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -17,3 +21,35 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     folder = new_work_dir(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def text_store(documents: DataFrame) -> DataFrame:
+    """The rows with a unique ``__row`` and the text compressed in ``__text``.
+
+    Dealt out by ``__row`` and checkpointed, so any number of later joins on
+    ``__row`` move only their own small side and never the texts.  A null text is
+    stored as an empty one; the column ``text`` itself is dropped.
+    """
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    keep = [c for c in documents.columns if c not in ("text", "__row", "__text")]
+    rows = documents.select(*keep, F.monotonically_increasing_id().alias("__row"), F.coalesce("text", F.lit("")).alias("__text"))
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (t.as_py().encode("utf-8", "surrogatepass") for t in batch["__text"])
+            packed = pa.array([pack(t) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], batch.schema.names)
+
+    schema = rows.withColumn("__text", F.lit(b"")).schema
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.mapInArrow(shrink, schema).repartition(parts, "__row").checkpoint()
+
+
+def pack(text: bytes) -> bytes:
+    return len(text).to_bytes(8, "little") + pa.compress(text, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""

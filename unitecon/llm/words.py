@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _MIX = U64(0xD6E8FEB86659FD93)
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -58,13 +58,13 @@ def slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, i
         first = last
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < n:
         size = 1 << (n - 1).bit_length()
         _powers = tuple(
             np.multiply.accumulate(np.concatenate([np.ones(1, U64), np.full(size - 1, b, U64)]))
-            for b in (_BASE, pow(_BASE, -1, 2**64))
+            for b in (BASE, pow(BASE, -1, 2**64))
         )
     return _powers
 
@@ -86,7 +86,7 @@ def word_hashes(body: np.ndarray, at: np.ndarray, as_: str = "exact", most: int
     counts = np.searchsorted(starts, at)
     if not len(starts):
         return np.zeros(0, U64), starts, counts
-    up, down = _power_tables(len(body))
+    up, down = power_tables(len(body))
     values = VALUES[as_][body] * up[: len(body)]
     if most:
         lead = np.zeros(starts[0], np.int64)
@@ -106,7 +106,7 @@ def grams(words: np.ndarray, n: int, skip: int = 0) -> np.ndarray:
     offsets = range(n) if not skip else (0, skip + 1)
     total = np.full(size, n * 1000 + skip, U64)
     for o in offsets:
-        total = total * U64(_BASE) + words[o : o + size]
+        total = total * U64(BASE) + words[o : o + size]
     return mix(total)
 
 
