@@ -142,18 +142,19 @@ def score(documents: DataFrame, weights: np.ndarray, features: Features, keep: l
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     keep = [c for c in (documents.columns if keep is None else keep) if c != "score"]
-    schema = documents.select(*keep).withColumn("score", F.lit(0.0)).schema
-    source = documents.select(*keep, F.col("text").alias("__text"))
+    source = documents.select(*[c for c in keep if c != "text"], "text")
+    names = [c for c in source.columns if c in keep]
+    schema = source.select(*names).withColumn("score", F.lit(0.0)).schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
         for batch in batches:
-            for a, b in slices(batch["__text"]):
+            for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
-                row, feature, value = features.rows(part["__text"], w[:-1] != 0)
+                row, feature, value = features.rows(part["text"], w[:-1] != 0)
                 total = np.bincount(row, w[feature] * value, b - a) + w[-1]
                 p = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(p)], [*keep, "score"])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(p)], [*names, "score"])
 
     return source.mapInArrow(apply, schema)
 

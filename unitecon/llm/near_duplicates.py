@@ -145,7 +145,9 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """``n_shingles`` and ``component_id`` (the smallest doc_id of the group) for every row.
+    """(__row, doc_id, n_shingles, component_id, label) for every row: the size of its set,
+    the smallest doc_id of its group, and a number of the group (null without words).
+    ``__row`` numbers the rows in the order of the stored files.
 
     Texts without words are linked with nothing.  Rows with a null doc_id belong to
     groups but never name one.  Other columns are dropped.
@@ -187,12 +189,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ids = members.where("n > 0").join(store.select("__row", "doc_id"), "__row").groupBy("whole").agg(F.min("doc_id").alias("least"))
     named = grouped.join(labels, grouped["m"] == labels["node"], "left").select("whole", F.coalesce("label", "m").alias("label")).join(ids, "whole")
     names = stored(named.groupBy("label").agg(F.min("least").alias("component_id")), "near-duplicates")
-    named = stored(named.join(names, "label").select("whole", "component_id"), "near-duplicates")
-    result = members.join(named, "whole", "left").select("__row", F.col("n").alias("n_shingles"), "n", "component_id")
-    alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    return store.select("__row", "doc_id").join(result, "__row").select("doc_id", "n_shingles", alone)
+    named = stored(named.join(names, "label").select("whole", "component_id", "label"), "near-duplicates")
+    result = members.join(named, "whole", "left").select("__row", F.col("n").alias("n_shingles"), "component_id", "label")
+    alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    return store.select("__row", "doc_id").join(result, "__row").select("__row", "doc_id", "n_shingles", alone, "label")
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows without near-duplicates: of each group, that of the smallest doc_id stays.
+
+    Texts without words all stay.  The rows must come from stored files.
+    """
+    found = stored(near_duplicate_groups(documents), "near-duplicates").where("label IS NOT NULL")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = stored(found.groupBy("label").agg(F.min_by("__row", order).alias("first")), "near-duplicates")
+    gone = found.join(first, "label").where("__row <> first").select("__row")
+    return documents.withColumn("__row", F.monotonically_increasing_id()).join(gone, "__row", "left_anti").drop("__row")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
+    found = near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
+    return found.select("doc_id", "n_shingles", "component_id")

@@ -179,7 +179,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     store = text_store(documents.drop("n_bytes", "removed", "kept"))
     lists = repeated_runs(store).groupBy("__row").agg(F.collect_list(F.struct("p", "n")).alias("__runs"))
     joined = store.join(lists, "__row", "left")
-    keep = [c for c in joined.columns if not c.startswith("__")]
+    keep = [c for c in joined.columns if c not in ("__row", "__text", "__runs")]
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,6 +208,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut, schema)
 
 
+def texts_without_repeats(documents: DataFrame) -> DataFrame:
+    """The table with repeated passages taken out of ``text``; a null text stays null.
+
+    Of a character that a passage cuts in two, nothing stays.
+    """
+    marked = documents.withColumn("__null", F.col("text").isNull())
+    found = remove_repeats(marked)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if none else kept.decode("utf-8", "ignore") for kept, none in zip(batch["kept"].to_pylist(), batch["no"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*others, "text"])
+
+    others = [c for c in documents.columns if c != "text"]
+    source = found.select(*others, "kept", F.col("__null").alias("no"))
+    schema = found.select(*others, F.lit(None).cast("string").alias("text")).schema
+    return source.mapInArrow(decode, schema).select(*documents.columns)
+
+
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated passages, and a checksum of what it keeps."""
     found = remove_repeats(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text"))
