@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.llm.components import components
-from unitecon.llm.storage import stored, text_store, unpack
+from unitecon.llm.storage import by_row, stored, text_store, unpack
 from unitecon.llm.words import BASE, U64, grams, mix, word_hashes
 from unitecon.sources.tables import table_path
 
 WORDS = 5
 PERCENT = 75
 BUCKETS = 1 << 14
-ROUNDS = 6
+ROUNDS = 4
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -82,19 +82,22 @@ def _crowding(store: DataFrame) -> np.ndarray:
 
 
 def _members(store: DataFrame, crowd: np.ndarray) -> DataFrame:
-    """(__row, n, whole, prefix): set size, and identifiers of the set and of its prefix."""
+    """(__row, n, whole, prefix, cells): set size, identifiers of the set and of its prefix,
+    and how many shingles fall in each of 256 cells."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, cells = [], []
             for data in batch["__text"]:
-                x = ordered(shingles(unpack(data.as_py())), crowd)
+                found = shingles(unpack(data.as_py()))
+                cells.append(np.minimum(np.bincount((found >> U64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes())
+                x = ordered(found, crowd)
                 start = mix(x[: prefix_length(len(x))]).sum(dtype=U64) if len(x) else U64(0)
                 out.append((len(x), mix(x * U64(BASE)).sum(dtype=U64), start))
             n, whole, prefix = np.array(out, U64).reshape(-1, 3).T.view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["__row"], *map(pa.array, (n, whole, prefix))], ["__row", "n", "whole", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch["__row"], *map(pa.array, (n, whole, prefix, cells))], ["__row", "n", "whole", "prefix", "cells"])
 
-    return store.select("__row", "__text").mapInArrow(find, "__row long, n long, whole long, prefix long")
+    return store.select("__row", "__text").mapInArrow(find, "__row long, n long, whole long, prefix long, cells binary")
 
 
 def _postings(store: DataFrame, groups: DataFrame, crowd: np.ndarray) -> DataFrame:
@@ -113,9 +116,29 @@ def _postings(store: DataFrame, groups: DataFrame, crowd: np.ndarray) -> DataFra
     return rows.select("__row", "__text").mapInArrow(find, "shingle long, g long, n long, i long")
 
 
-def _verified(store: DataFrame, pairs: DataFrame) -> DataFrame:
+def _plausible(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` that can be alike by the number of shingles in each cell.
+
+    Two sets share at most the smaller count of every cell, so no link is lost.  A
+    count of 255 may stand for more and rules nothing out.
+    """
+    u, v = (counts.select(F.col("__row").alias(x), F.col("n").alias(f"{x}_n"), F.col("cells").alias(f"{x}_cells")) for x in "uv")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[f"{x}_cells"].to_pylist()), np.uint8).reshape(-1, 256) for x in "uv")
+            most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+            size = batch["u_n"].to_numpy() + batch["v_n"].to_numpy()
+            open_ = ((100 + PERCENT) * most >= PERCENT * size) | (a.max(axis=1) == 255) | (b.max(axis=1) == 255)
+            yield batch.select(["u", "v"]).filter(pa.array(open_))
+
+    return pairs.join(u, "u").join(v, "v").select("u", "v", "u_n", "v_n", "u_cells", "v_cells").mapInArrow(test, "u long, v long")
+
+
+def _verified(store: DataFrame, counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (u, v) of ``pairs`` that are alike.  The text of u travels to v."""
     texts = store.select("__row", "__text")
+    pairs = _plausible(counts, pairs)
     sent = pairs.join(texts, pairs["u"] == texts["__row"]).select("u", "v", F.col("__text").alias("other"))
     both = sent.join(texts, sent["v"] == texts["__row"]).select("u", "v", "other", "__text")
 
@@ -141,7 +164,7 @@ def _may_link(x: str, y: str) -> str:
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """``rows`` with the component of each m so far (itself, if it has no link)."""
-    return stored(rows.join(labels.withColumnRenamed("node", "m"), "m", "left").withColumn("label", F.coalesce("label", "m")), "near-duplicates")
+    return rows.join(labels.withColumnRenamed("node", "m"), "m", "left").withColumn("label", F.coalesce("label", "m"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -154,7 +177,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     store = text_store(documents.select("doc_id", "text"))
     crowd = _crowding(store)
-    members = stored(_members(store, crowd), "near-duplicates")
+    members = by_row(_members(store, crowd))
+    counts = members.select("__row", "n", "cells")
     sets = members.where("n > 0").groupBy("whole", "n", "prefix").agg(F.min("__row").alias("m"))
     sets = stored(sets, "near-duplicates")
     groups = stored(sets.groupBy("prefix", "n").agg(F.min("m").alias("g")), "near-duplicates")
@@ -167,14 +191,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     listed = stored(listed, "near-duplicates")
 
     inner = grouped.where("m <> g").select(F.col("g").alias("u"), F.col("m").alias("v"))
-    labels = _merged(None, _verified(store, inner))
+    labels = _merged(None, _verified(store, counts, inner))
     for turn in range(ROUNDS):
         x = _labelled(listed, labels)
         leader = x.groupBy("shingle").agg(F.min_by(F.struct("m", "n", "i", "label"), F.xxhash64("m", F.lit(turn))).alias("y"))
         met = x.alias("x").join(stored(leader, "near-duplicates"), "shingle").where(_may_link("x", "y"))
         met = met.groupBy("x.m", F.col("y.m").alias("u")).agg(F.count("*").alias("shared"))
         best = met.groupBy("m").agg(F.max_by("u", F.struct("shared", "u")).alias("u"))
-        labels = _merged(labels, _verified(store, best.select("u", F.col("m").alias("v"))))
+        labels = _merged(labels, _verified(store, counts, best.select("u", F.col("m").alias("v"))))
 
     # Everything else that shares a prefix shingle and is not connected yet.
     x = _labelled(listed, labels)
@@ -182,7 +206,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     x = _labelled(grouped.join(grouped.where("m <> g").select("g").distinct(), "g"), labels)
     apart = x.alias("x").join(x.alias("y"), F.expr("x.g = y.g AND x.m < y.m AND x.label <> y.label"))
     pairs = [p.select(F.col("x.m").alias("u"), F.col("y.m").alias("v")) for p in (across, apart)]
-    more = _verified(store, stored(pairs[0].unionByName(pairs[1]).distinct(), "near-duplicates"))
+    more = _verified(store, counts, stored(pairs[0].unionByName(pairs[1]).distinct(), "near-duplicates"))
     labels = _merged(labels, more)
 
     # Name each component after its smallest doc_id, by way of the distinct sets.

@@ -30,8 +30,6 @@ def text_store(documents: DataFrame) -> DataFrame:
     ``__row`` move only their own small side and never the texts.  A null text is
     stored as an empty one; the column ``text`` itself is dropped.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
     keep = [c for c in documents.columns if c not in ("text", "__row", "__text")]
     rows = documents.select(*keep, F.monotonically_increasing_id().alias("__row"), F.coalesce("text", F.lit("")).alias("__text"))
 
@@ -41,9 +39,23 @@ def text_store(documents: DataFrame) -> DataFrame:
             packed = pa.array([pack(t) for t in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], batch.schema.names)
 
-    schema = rows.withColumn("__text", F.lit(b"")).schema
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.mapInArrow(shrink, schema).repartition(parts, "__row").checkpoint()
+    return by_row(rows.mapInArrow(shrink, rows.withColumn("__text", F.lit(b"")).schema))
+
+
+def by_row(df: DataFrame) -> DataFrame:
+    """Dealt out by ``__row`` and checkpointed: joins on ``__row`` leave it in place.
+
+    Spark remembers how a checkpoint is partitioned only if its plan was fixed in
+    advance, so adaptive execution pauses for this one step.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "__row").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def pack(text: bytes) -> bytes:
