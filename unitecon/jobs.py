@@ -20,6 +20,7 @@ from unitecon.plans import attribution as attr
 from unitecon.plans import engagement as eng
 from unitecon.plans import finance as fin
 from unitecon.plans import ingest as ing
+from unitecon.plans import offers as off
 from unitecon.plans import referral_chains as chains
 from unitecon.plans import referrals as ref
 from unitecon.plans import report as rep
@@ -27,6 +28,7 @@ from unitecon.plans import revenue as rev
 from unitecon.plans import subscriptions as sub
 from unitecon.plans import usage as use
 from unitecon.settings import DEFAULTS, Settings
+from unitecon.sources.schemas import BASE_TABLES
 from unitecon.sources.snapshot import read_snapshot, read_version, write_snapshot
 from unitecon.sources.tables import Tables
 from unitecon.sources.workspace import materialize, new_work_dir
@@ -129,6 +131,9 @@ class Inputs:
         return rep.source_detail(defaults, lookup, self.funnel)
 
     def report(self, lookup: DataFrame | None = None) -> DataFrame:
+        # A drifted export fails the report even where the plan does not read it.
+        for name in (*BASE_TABLES, "source_assumptions"):
+            self.tables.raw(name)
         # The report does not show free-quota use, so its interval join is left out.
         efficiency = rep.acquisition_efficiency(self.detail(lookup, with_free_quota=False))
         return rep.lifetime_value(efficiency, self.settings)
@@ -252,7 +257,9 @@ def cohort_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def payback_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months until each source's users pay back their acquisition cost."""
     i = Inputs(spark, data_dir, shared=True)
-    return rev.payback_by_source(i.cohorts, i.derived_cac)
+    # The referral source's cost is already one per user.
+    fixed = F.when(F.col("source") == i.settings.referral_source, F.lit(i.settings.referral_reward_cost)).otherwise(F.col("cac"))
+    return rev.payback_by_source(i.cohorts, i.derived_cac.withColumn("cac", fixed))
 
 
 def income_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +352,32 @@ def acquisition_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.acquisition_efficiency(Inputs(spark, data_dir, shared=True).detail(with_free_quota=False))
 
 
+def cac_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertising spend and cost per new user by month."""
+    i = Inputs(spark, data_dir, shared=True)
+    return off.cac_by_source_month(i.pairs, i.tables.campaigns, i.settings)
+
+
+def free_offer_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of free packages and gifts, and how much of them is used."""
+    i = Inputs(spark, data_dir)
+    grants = i.tables.unique_columns("free_grants", ["user_id", "kind", "actions_granted", "actions_used", "full_cost_usd"])
+    return off.free_offer_costs(grants, i.pairs, i.settings)
+
+
+def referral_reward_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What referral rewards cost per user of the referral source."""
+    i = Inputs(spark, data_dir)
+    return off.referral_reward_cost(i.tables.unique_columns("referral_rewards", ["invited_user_id", "cost_usd"]), i.pairs, i.settings)
+
+
+def unearned_referral_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral rewards paid without being earned, with the reason."""
+    t = Inputs(spark, data_dir).tables
+    rewards = t.unique_columns("referral_rewards", ["referal_id", "user_id", "rewarded_at", "invited_user_id", "cost_usd"])
+    return off.unearned_referral_rewards(rewards, t.links, t.raw("referral_actions"))
+
+
 def lifetime_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime-value report as a lazy plan, without writing it."""
     return Inputs(spark, data_dir, shared=True).report()

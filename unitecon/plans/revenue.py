@@ -437,7 +437,9 @@ PAYBACK_BY_SOURCE_SQL = statement(
            CAST(sum(p.inc) AS DOUBLE) / max(CASE WHEN p.months_since = 0 THEN p.users END)
                AS revenue_per_user_to_date,
            min(CASE WHEN CAST(p.cum AS DOUBLE) / p.users >= c.cac THEN p.months_since END) AS payback_months
-    FROM pooled p LEFT JOIN cac c USING (source)
+    FROM pooled p LEFT JOIN (
+        SELECT source, CASE WHEN source = 'users_referal' THEN 0.0992 ELSE cac END AS cac FROM cac
+    ) c USING (source)
     GROUP BY p.source, c.cac
     """,
 )

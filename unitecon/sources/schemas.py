@@ -45,6 +45,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "referral_actions": _schema(
         ("referal_id", _L), ("datetime", _TS), ("status", _S), ("invited_user_id", _L),
     ),
+    "free_grants": _schema(
+        ("grant_id", _L), ("user_id", _L), ("granted_at", _TS), ("kind", _S), ("details", _S),
+        ("actions_granted", _L), ("actions_used", _L), ("full_cost_usd", _D),
+    ),
+    "referral_rewards": _schema(
+        ("reward_id", _L), ("referal_id", _L), ("user_id", _L), ("rewarded_at", _TS),
+        ("invited_user_id", _L), ("reward_type", _S), ("cost_usd", _D),
+    ),
     "source_assumptions": _schema(
         ("inkoming_type", _S), ("profit_margin", _D), ("cost_of_free_packages_usd", _D),
         ("cost_of_free_gifts_usd", _D), ("cost_on_api_free_subscription_usd", _D),
@@ -60,6 +68,8 @@ KEYS: dict[str, str] = {
     "income_ledger": "payment_id",
     "ad_campaigns": "entry_id",
     "referral_program": "referal_id",
+    "free_grants": "grant_id",
+    "referral_rewards": "reward_id",
 }
 
 # The seven base tables of the report (the finance assumptions are a lookup).
