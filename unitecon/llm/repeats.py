@@ -53,14 +53,33 @@ def _pair(x: np.ndarray, later: int) -> np.ndarray:
     return mix(x[:-later] * U64(BASE) + x[later:])
 
 
-def identifiers(body: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte, the identifier of the anchor-sized and the full-sized string there."""
+def halves(body: np.ndarray) -> np.ndarray:
+    """For each byte, the identifier of the string of half an anchor's size there."""
     up, down = power_tables(len(body) + 1)
     sums = np.zeros(len(body) + 1, U64)
     np.cumsum(BYTE_VALUES[body] * up[: len(body)], out=sums[1:])
     grams = mix((sums[Q:] - sums[:-Q]) * down[: len(body) + 1 - Q]) if len(body) >= Q else sums[:0]
-    anchor = _pair(_pair(grams, Q), 2 * Q)
-    return anchor, _pair(_pair(anchor, 4 * Q), 8 * Q)
+    return _pair(grams, Q)
+
+
+def identifiers(body: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte, the identifiers of the strings of 100, 200 and 400 bytes there."""
+    anchor = _pair(halves(body), 2 * Q)
+    middle = _pair(anchor, 4 * Q)
+    return anchor, middle, _pair(middle, 8 * Q)
+
+
+def _preference(body: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """The order in which anchors are chosen: by identifier, those that repeat themselves last.
+
+    A stretch like one word written over and over holds the same 100-gram every few
+    bytes, so an anchor there would serve only a few strings.
+    """
+    half = halves(body)
+    periodic = np.zeros(len(anchor), bool)
+    for shift in range(1, ANCHOR // 2 + 1):
+        periodic |= half[: len(anchor)] == half[shift : shift + len(anchor)]
+    return (anchor >> U64(1)) | (periodic.astype(U64) << U64(63))
 
 
 def _smallest(x: np.ndarray, width: int) -> np.ndarray:
@@ -87,8 +106,8 @@ def runs(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """(text, first string, strings, anchor, slot, key) of every run; bytes count from the slice."""
     if len(body) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
-    anchor, full = identifiers(body)
-    place = _smallest(anchor, LENGTH - ANCHOR + 1)
+    anchor, _, full = identifiers(body)
+    place = _smallest(_preference(body, anchor), LENGTH - ANCHOR + 1)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))[: len(full)]
     inside = np.flatnonzero(np.arange(len(full)) + LENGTH <= at[1:][text])
     if not len(inside):
@@ -134,13 +153,17 @@ def _items(*columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _split(store: DataFrame, work: DataFrame, stretch: int) -> DataFrame:
-    """Split runs into stretches of equal distance from their anchor."""
+    """Split runs into stretches of equal distance from their anchor.
+
+    All strings of a stretch have its middle part in common, so the bucket of a stretch
+    is refined by the identifier of that part: stretches that differ there part for good.
+    """
     lists = work.groupBy("__row").agg(F.collect_list(F.struct("p", "n", "a", "slot", "weight")).alias("work"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, work in zip(batch["__row"].to_pylist(), batch["__text"], batch["work"]):
-                _, full = identifiers(np.frombuffer(unpack(data.as_py()), np.uint8))
+                _, middle, full = identifiers(np.frombuffer(unpack(data.as_py()), np.uint8))
                 p, n, a, slot, weight = (x.to_numpy(zero_copy_only=False) for x in work.values.flatten())
                 item = np.repeat(np.arange(len(p)), n)
                 where = p[item].astype(np.int64) + np.arange(len(item)) - np.repeat(np.cumsum(n) - n, n)
@@ -148,7 +171,9 @@ def _split(store: DataFrame, work: DataFrame, stretch: int) -> DataFrame:
                 new = np.flatnonzero((item[1:] != item[:-1]) | (part[1:] != part[:-1])) + 1
                 first, last = np.concatenate([[0], new]), np.concatenate([new - 1, [len(item) - 1]])
                 item, begin, end = item[first], where[first], where[last]
-                deeper = mix(slot[item].view(U64) + part[first].astype(U64) * U64(BASE)).view(np.int64)
+                common = a[item].astype(np.int64) - part[first] * stretch
+                shared = middle[common] * U64(BASE) + middle[common - stretch + 1 + LENGTH - 8 * Q]
+                deeper = mix(mix(shared) + slot[item].view(U64) + part[first].astype(U64) * U64(BASE)).view(np.int64)
                 yield _items(np.full(len(item), row), begin, end - begin + 1, a[item], deeper, _key(full, begin, end).view(np.int64), weight[item])
 
     return store.select("__row", "__text").join(lists, "__row").mapInArrow(find, ITEM)
