@@ -9,7 +9,7 @@ lines share a key exactly if one edit turns one into the other at that place, so
 earliest line of a key settles all others, and no pairs are formed.
 
 Keys are only made for lines that can have a neighbour.  One edit leaves the first
-four or the last four words alone, so lines sharing neither with another drop out.
+four or the last four words alone, so lines sharing neither with another of about their length drop out.
 Equal lines are one line from the start, which keeps boilerplate cheap.
 
 A line of fewer than ``SHORTEST`` words is never dropped, one of fewer than ``NEAR``
@@ -53,8 +53,10 @@ def _one_edit(a: str, b: str) -> Column:
 
 def _near(documents: DataFrame, kinds: DataFrame) -> DataFrame:
     """(a, b): lines that differ by one word from an earlier one."""
-    # Lines that share their first or last words with a different line.
-    ends = kinds.where(f"n >= {NEAR}").select("at", F.explode(F.array("head", "tail")).alias("end"))
+    # Lines that share their first or last words with a different line of the same
+    # number of words or one more or less: two lengths a word apart have a key in common.
+    keyed = [F.xxhash64(end, F.col("n") + more) for end in ("head", "tail") for more in (0, 1)]
+    ends = kinds.where(f"n >= {NEAR}").select("at", F.explode(F.array(*keyed)).alias("end"))
     shared = stored(ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end"), "lines")
     open_ = ends.join(shared, "end").select("at").distinct().groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
     texts = _numbered(documents.select("doc_id", "text")).join(open_, "__row")
