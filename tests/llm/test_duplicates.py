@@ -1,5 +1,6 @@
 """Repeated passages, near-duplicates and repeated lines against plain versions."""
 
+import random
 import re
 from collections import Counter
 
@@ -66,6 +67,42 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark, tmp_path):
     assert found == {**texts, 2: "keep this line here", 3: "", 4: ""}
 
 
+def _one_edit_apart(a, b):
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(a) == len(b) + 1 and any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
+
+
+def test_repeated_lines_match_all_pairs(spark, tmp_path):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(60):
+        text = []
+        for _ in range(4):
+            words = [f"w{k}" for k in range(rng.choice([0, 1]), rng.choice([3, 9, 10, 11, 12]))]
+            for _ in range(rng.randrange(3)):
+                at = rng.randrange(len(words))
+                words[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["", "w1"], ["w5"]])
+            text.append(" ".join(words).strip(" "))
+        texts.append("\n".join(text))
+    path = str(tmp_path / "pairs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.read.parquet(path)).collect()}
+    earlier, expected = [], {}
+    for doc_id, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            words = line.split(" ")
+            near = len(words) >= lines.NEAR and any(len(x) >= lines.NEAR and _one_edit_apart(words, x) for x in earlier)
+            if len(words) < lines.SHORTEST or not (near or words in earlier):
+                kept.append(line)
+            earlier.append(words)
+        expected[doc_id] = "\n".join(kept)
+    assert found == expected
+
+
 def test_odd_rows_keep_their_columns(documents):
     assert lines.drop_repeated_lines(documents).columns == documents.columns
     assert lines.drop_repeated_lines(documents).count() == documents.count()

@@ -8,11 +8,11 @@ line is keyed once for each word left out and once for each gap between words.
 lines share a key exactly if one edit turns one into the other at that place, so the
 earliest line of a key settles all others, and no pairs are formed.
 
-Keys are only made for lines that can have a neighbour.  One edit leaves the first
-four or the last four words alone, so lines sharing neither with another of about their length drop out.
+Keys are only made for lines that can have a neighbour.  One edit leaves the first or
+the last half of a line alone, so lines that share neither half with another drop out.
 Equal lines are one line from the start, which keeps boilerplate cheap.
 
-A line of fewer than ``SHORTEST`` words is never dropped, one of fewer than ``NEAR``
+Words stand between single spaces, so a doubled space is one more, empty word.  A line of fewer than ``SHORTEST`` words is never dropped, one of fewer than ``NEAR``
 words only for an equal line.
 """
 
@@ -26,7 +26,6 @@ from unitecon.sources.tables import table_path
 
 SHORTEST = 4
 NEAR = 10
-ENDS = 4
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
@@ -41,7 +40,17 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.split(F.col(line), " +")
+    return F.split(F.col(line), " ")
+
+
+def _halves() -> Column:
+    """Keys of both halves of a ``line`` of ``n`` words.
+
+    Two lines that differ by one edit are halved at the length of the shorter, so each
+    line has keys as the shorter (or equal) one and as the longer one of such a pair.
+    """
+    sides = ((0, "{0} DIV 2"), (1, "{0} DIV 2 - {0}"))
+    return F.array(*[F.expr(f"xxhash64({side}, {m}, substring_index(line, ' ', CAST({words.format(m)} AS INT)))") for m in ("n", "(n - 1)") for side, words in sides])
 
 
 def _one_edit(a: str, b: str) -> Column:
@@ -53,12 +62,9 @@ def _one_edit(a: str, b: str) -> Column:
 
 def _near(documents: DataFrame, kinds: DataFrame) -> DataFrame:
     """(a, b): lines that differ by one word from an earlier one."""
-    # Lines that share their first or last words with a different line of the same
-    # number of words or one more or less: two lengths a word apart have a key in common.
-    keyed = [F.xxhash64(end, F.col("n") + more) for end in ("head", "tail") for more in (0, 1)]
-    ends = kinds.where(f"n >= {NEAR}").select("at", F.explode(F.array(*keyed)).alias("end"))
-    shared = stored(ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end"), "lines")
-    open_ = ends.join(shared, "end").select("at").distinct().groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
+    halves = kinds.where(f"n >= {NEAR}").select("at", F.explode("halves").alias("half"))
+    shared = stored(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "lines")
+    open_ = halves.join(shared, "half").select("at").distinct().groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
     texts = _numbered(documents.select("doc_id", "text")).join(open_, "__row")
     lines = stored(_lines(texts.select("doc_id", "__row", _only("text", "__open").alias("text"))).where("line <> ''").withColumn("words", _words("line")).drop("line"), "lines")
 
@@ -84,12 +90,11 @@ def _only(text: str, open_: str) -> Column:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(__row, dropped): numbers of the lines to drop, from 0, for rows that lose any."""
-    size = F.size(_words("line"))
-    lines = _lines(_numbered(documents.select("doc_id", "text")))
-    head, tail = (F.xxhash64(F.lit(side), F.substring_index("line", " ", n)) for side, n in ((0, ENDS), (1, -ENDS)))
+    size = F.expr("octet_length(line) - octet_length(replace(line, ' ', '')) + 1")
+    lines = _lines(_numbered(documents.select("doc_id", "text"))).withColumn("n", size).where(f"n >= {SHORTEST}")
     same = (F.xxhash64("line").alias("h"), F.xxhash64(F.lit(7), "line").alias("h2"))
-    rows = stored(lines.select("at", *same, size.alias("n"), head.alias("head"), tail.alias("tail")).where(f"n >= {SHORTEST}"), "lines")
-    kinds = stored(rows.groupBy("h", "h2").agg(F.min(F.struct("at", "n", "head", "tail")).alias("one"), F.count("*").alias("times")), "lines")
+    rows = stored(lines.select("at", *same, "n", _halves().alias("halves")), "lines")
+    kinds = stored(rows.groupBy("h", "h2").agg(F.min(F.struct("at", "n", "halves")).alias("one"), F.count("*").alias("times")), "lines")
     again = stored(kinds.where("times > 1").select("h", "h2", F.col("one.at").alias("first")), "lines")
     equal = rows.join(again, ["h", "h2"]).where("at <> first").select("at")
     # A line near an earlier one goes with all its copies, which `equal` holds already.
