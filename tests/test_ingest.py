@@ -5,7 +5,7 @@ import tempfile
 from tests.tables import payment, period, ts, write_tables
 from tests.test_golden import golden_tables
 from unitecon import jobs
-from unitecon.sources.snapshot import committed_versions
+from unitecon.sources.snapshot import committed_versions, read_snapshot
 
 
 def test_ledger_merge_is_idempotent(spark):
@@ -19,6 +19,7 @@ def test_ledger_merge_is_idempotent(spark):
     overlap = write_tables(spark, {"income_ledger": rows[:1] + [payment(4, 4, "package", "Text", 100.0, "RUB")]})
     merged = jobs.ingest_income_ledger(spark, overlap, ledger_dir=ledger).collect()
     assert sorted(r.payment_id for r in merged) == [1, 2, 4]
+    assert [r.reason for r in read_snapshot(spark, f"{ledger}_rejected").collect()] == ["missing payer"]
 
 
 def test_period_upsert_latest_version_wins(spark):
@@ -35,6 +36,11 @@ def test_period_upsert_latest_version_wins(spark):
         spark, write_tables(spark, {"user_subscriptions": newer}), periods_dir=store).collect()}
     assert second[2].end_date == ts("02-04") and second[2].problem is None
     assert second[1].subscription_type == "free"
+    versions = committed_versions(spark, store)
+    again = jobs.ingest_user_subscriptions(spark, write_tables(spark, {"user_subscriptions": newer}), periods_dir=store)
+    assert {r.subscription_id: r for r in again.collect()} == second
+    assert committed_versions(spark, store) == versions  # nothing new, nothing written
+    assert {r.subscription_id for r in read_snapshot(spark, f"{store}_problems").collect()} == {3}
 
 
 def test_snapshot_reads_back_the_report(spark):

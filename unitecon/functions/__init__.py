@@ -2,7 +2,6 @@
 
 from unitecon.functions.columns import (
     bucket_index,
-    exact_sum,
     micros_between,
     month_start,
     ratio,
@@ -15,6 +14,6 @@ from unitecon.functions.columns import (
 )
 
 __all__ = [
-    "bucket_index", "exact_sum", "micros_between", "month_start", "ratio",
+    "bucket_index", "micros_between", "month_start", "ratio",
     "source_label", "sql_double", "sql_ratio", "sql_string", "usd_amount", "week_start",
 ]

@@ -21,11 +21,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of money values, NULLs skipped, NULL when every value is NULL."""
-    return F.sum(_col(c).cast(MONEY)).cast("double")
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as a double; NULL instead of an error for 0."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

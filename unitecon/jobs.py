@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the tables of one data folder and returns a result.
 
 Every function here takes ``(spark, data_dir)`` and reads
-``<data_dir>/<table>.parquet`` with declared schemas.  The result is a lazy
+``<data_dir>/<table>.parquet`` with declared schemas.  Reports also take
+``settings``: business constants, a date range, and tables already loaded.  The result is a lazy
 DataFrame, except where a job's purpose is to write tables (the dimension,
 reports, snapshots and ingest jobs): those write below a fresh folder under the
 session's checkpoint folder (or ``output_dir``) and return what they wrote, read
@@ -42,7 +43,7 @@ class Inputs:
         them once into the checkpoint folder."""
         self.spark = spark
         self.settings = settings
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, settings)
         self.shared = shared
 
     @cached_property
@@ -162,29 +163,29 @@ def _report_order() -> list:
 
 # Attribution ---------------------------------------------------------------
 
-def clean_user_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_user_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Writes the user-source dimension table and returns it."""
     out = output_dir or new_work_dir(spark, "clean_user_sources")
-    pairs = Inputs(spark, data_dir).pairs.select("user_id", "source", "first_seen")
+    pairs = Inputs(spark, data_dir, settings).pairs.select("user_id", "source", "first_seen")
     version = write_snapshot(pairs, out)
     return spark.read.parquet(version)
 
 
-def users_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).users
+def users_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).users
 
 
-def source_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attr.source_list(Inputs(spark, data_dir).users)
+def source_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return attr.source_list(Inputs(spark, data_dir, settings).users)
 
 
-def source_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def source_label_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = Tables(spark, data_dir, settings)
     return attr.source_label_audit(t.user_sources, t.campaigns, t.assumptions)
 
 
-def unlisted_user_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def unlisted_user_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     t, listed = i.tables, attr.listed_users(i.pairs)
     parts = [
         attr.unlisted_facts(t.actions, "user_id", listed, "paid_actions"),
@@ -200,202 +201,202 @@ def unlisted_user_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Plan usage and serving cost ----------------------------------------------
 
-def subscription_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def subscription_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return use.subscription_actions(i.plan_actions, i.tables.periods, i.pairs, i.settings)
 
 
-def subscription_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).frequency
+def subscription_frequency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).frequency
 
 
-def actions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).per_user
+def actions_per_user(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).per_user
 
 
-def actions_per_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).per_subscription
+def actions_per_subscription(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).per_subscription
 
 
-def free_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).free_quota
+def free_quota_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).free_quota
 
 
-def action_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).costs
+def action_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).costs
 
 
-def free_tier_api_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).derived_free_tier_cost
+def free_tier_api_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).derived_free_tier_cost
 
 
-def free_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def free_period_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return use.free_period_usage(i.plan_actions, i.tables.periods, i.settings)
 
 
 # Revenue -------------------------------------------------------------------
 
-def payments_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rev.payments_in_usd(Inputs(spark, data_dir).usd)
+def payments_in_usd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rev.payments_in_usd(Inputs(spark, data_dir, settings).usd)
 
 
-def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).revenue
+def revenue_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).revenue
 
 
-def revenue_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def revenue_by_source_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return rev.revenue_by_source_month(i.usd, i.pairs, i.settings)
 
 
-def cohort_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_revenue_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cumulative dollar revenue per user by registration month and months since."""
-    return rev.cohort_revenue(Inputs(spark, data_dir).cohorts)
+    return rev.cohort_revenue(Inputs(spark, data_dir, settings).cohorts)
 
 
-def payback_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def payback_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Months until each source's users pay back their acquisition cost."""
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir, settings, shared=True)
     # The referral source's cost is already one per user.
     fixed = F.when(F.col("source") == i.settings.referral_source, F.lit(i.settings.referral_reward_cost)).otherwise(F.col("cac"))
     return rev.payback_by_source(i.cohorts, i.derived_cac.withColumn("cac", fixed))
 
 
-def income_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rev.income_by_currency(Inputs(spark, data_dir).usd)
+def income_by_currency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rev.income_by_currency(Inputs(spark, data_dir, settings).usd)
 
 
-def package_price_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).derived_package_price
+def package_price_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).derived_package_price
 
 
-def arpu_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def arpu_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return rev.arpu_by_source(i.users, i.revenue)
 
 
-def margin_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).derived_margin
+def margin_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).derived_margin
 
 
 # Acquisition ---------------------------------------------------------------
 
-def campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def campaign_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return acq.campaign_spend(i.pairs, i.tables.campaigns)
 
 
-def acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).acquisition
+def acquisition_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).acquisition
 
 
-def cac_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).derived_cac
+def cac_by_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).derived_cac
 
 
-def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def campaign_roi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return acq.campaign_roi(i.tables.campaigns, i.pairs, i.usd)
 
 
-def unmatched_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def unmatched_campaign_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return acq.unmatched_campaign_spend(i.tables.campaigns, i.pairs)
 
 
 # Referrals -----------------------------------------------------------------
 
-def referral_links_created(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def referral_links_created(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return ref.referral_links_created(i.tables.links, i.pairs, i.settings)
 
 
-def successful_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).successes
+def successful_referrals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).successes
 
 
-def successful_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def successful_referrers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return ref.successful_referrers(i.successes, i.pairs, i.settings)
 
 
-def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).funnel
+def referral_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings).funnel
 
 
-def referral_conversion_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def referral_conversion_by_link(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = Tables(spark, data_dir, settings)
     return ref.referral_conversion_by_link(t.links, t.attempts)
 
 
 # The lifetime-value report -------------------------------------------------
 
-def scan_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.scan_lookups(Tables(spark, data_dir).assumptions)
+def scan_lookups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rep.scan_lookups(Tables(spark, data_dir, settings).assumptions)
 
 
-def source_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir, shared=True).metrics()
+def source_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings, shared=True).metrics()
 
 
-def metric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir, shared=True)
+def metric_defaults(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings, shared=True)
     return rep.metric_defaults(i.metrics(), i.settings)
 
 
-def source_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir, shared=True).detail()
+def source_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return Inputs(spark, data_dir, settings, shared=True).detail()
 
 
-def acquisition_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.acquisition_efficiency(Inputs(spark, data_dir, shared=True).detail(with_free_quota=False))
+def acquisition_efficiency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rep.acquisition_efficiency(Inputs(spark, data_dir, settings, shared=True).detail(with_free_quota=False))
 
 
-def cac_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def cac_by_source_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Advertising spend and cost per new user by month."""
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir, settings, shared=True)
     return off.cac_by_source_month(i.pairs, i.tables.campaigns, i.settings)
 
 
-def free_offer_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_offer_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost of free packages and gifts, and how much of them is used."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, settings)
     grants = i.tables.unique_columns("free_grants", ["user_id", "kind", "actions_granted", "actions_used", "full_cost_usd"])
     return off.free_offer_costs(grants, i.pairs, i.settings)
 
 
-def referral_reward_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_reward_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What referral rewards cost per user of the referral source."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, settings)
     return off.referral_reward_cost(i.tables.unique_columns("referral_rewards", ["invited_user_id", "cost_usd"]), i.pairs, i.settings)
 
 
-def unearned_referral_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+def unearned_referral_rewards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Referral rewards paid without being earned, with the reason."""
-    t = Inputs(spark, data_dir).tables
+    t = Inputs(spark, data_dir, settings).tables
     rewards = t.unique_columns("referral_rewards", ["referal_id", "user_id", "rewarded_at", "invited_user_id", "cost_usd"])
     return off.unearned_referral_rewards(rewards, t.links, t.raw("referral_actions"))
 
 
-def lifetime_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_value_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lifetime-value report as a lazy plan, without writing it."""
-    return Inputs(spark, data_dir, shared=True).report()
+    return Inputs(spark, data_dir, settings, shared=True).report()
 
 
-def lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Writes the lifetime-value report table and returns it, ordered."""
     out = output_dir or new_work_dir(spark, "lifetime_value")
-    report = Inputs(spark, data_dir, shared=True).report()
+    report = Inputs(spark, data_dir, settings, shared=True).report()
     version = write_snapshot(report, out, _report_order(), single_file=True)
     return read_version(spark, version, report, _report_order())
 
 
-def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """The report with cac, margin, package price and free-tier API cost derived
     from the data; writes the four derived lookups and the report."""
     out = output_dir or new_work_dir(spark, "lifetime_value_from_data")
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir, settings, shared=True)
     derived = {
         "cac": i.derived_cac,
         "profit_margin": i.derived_margin,
@@ -411,83 +412,83 @@ def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str
     return read_version(spark, version, report, _report_order())
 
 
-def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Stores the lifetime-value report as the current snapshot and reads it back."""
     root = snapshot_dir or new_work_dir(spark, "snapshot_metrics")
-    report = Inputs(spark, data_dir, shared=True).report()
+    report = Inputs(spark, data_dir, settings, shared=True).report()
     write_snapshot(report, root, _report_order(), single_file=True)
     return read_snapshot(spark, root).coalesce(1).sortWithinPartitions(*_report_order())
 
 
 # Engagement ----------------------------------------------------------------
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def daily_active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.active_users(i.tables.raw("paid_actions"), i.pairs, "day", i.settings)
 
 
-def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def weekly_active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.active_users(i.tables.raw("paid_actions"), i.pairs, "week_start", i.settings)
 
 
-def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def monthly_active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.active_users(i.tables.raw("paid_actions"), i.pairs, "month_start", i.settings)
 
 
-def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def approx_daily_active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.approx_active_users(i.tables.raw("paid_actions"), i.pairs, "day", i.settings)
 
 
-def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def approx_monthly_active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.approx_active_users(i.tables.raw("paid_actions"), i.pairs, "month_start", i.settings)
 
 
-def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def weekly_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "week", i.settings)
 
 
-def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def monthly_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "month", i.settings)
 
 
-def payer_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def payer_conversion_by_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return eng.payer_conversion_by_cohort(i.tables.user_sources, i.pairs, i.tables.payments, i.settings)
 
 
 # Serving cost and cash -----------------------------------------------------
 
-def api_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions = Tables(spark, data_dir).unique_columns("paid_actions", ["user_id", "datetime", "action_type", "cost"])
+def api_cost_by_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    actions = Tables(spark, data_dir, settings).unique_columns("paid_actions", ["user_id", "datetime", "action_type", "cost"])
     return fin.api_cost_by_day(actions)
 
 
-def daily_finance(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def daily_finance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     actions = i.tables.unique_columns("paid_actions", ["datetime", "cost"])
     return fin.daily_finance(actions, i.usd, i.tables.campaigns)
 
 
-def top_cost_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fin.top_cost_users(Tables(spark, data_dir).actions)
+def top_cost_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return fin.top_cost_users(Tables(spark, data_dir, settings).unique_columns("paid_actions", ["user_id", "cost"]))
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fin.approx_cost_quantiles(Tables(spark, data_dir).actions)
+def approx_cost_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return fin.approx_cost_quantiles(Tables(spark, data_dir, settings).unique_columns("paid_actions", ["action_type", "cost"]), settings)
 
 
-def late_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fin.late_action_rows(Tables(spark, data_dir).actions)
+def late_action_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return fin.late_action_rows(Tables(spark, data_dir, settings).actions)
 
 
-def user_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def user_unit_economics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     t = i.tables
     actions = t.unique_columns("paid_actions", ["user_id", "datetime", "cost"])
     return fin.user_unit_economics(t.user_sources, actions, t.periods, i.usd, i.settings)
@@ -495,20 +496,20 @@ def user_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Subscription periods ------------------------------------------------------
 
-def active_subscribers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sub.active_subscribers_by_day(Tables(spark, data_dir).periods)
+def active_subscribers_by_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return sub.active_subscribers_by_day(Tables(spark, data_dir, settings).periods)
 
 
-def subscription_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sub.subscription_overlaps(Tables(spark, data_dir).periods)
+def subscription_overlaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return sub.subscription_overlaps(Tables(spark, data_dir, settings).periods)
 
 
-def paid_renewal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sub.paid_renewal_rate(Tables(spark, data_dir).periods)
+def paid_renewal_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return sub.paid_renewal_rate(Tables(spark, data_dir, settings).periods)
 
 
-def free_to_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def free_to_paid_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     return sub.free_to_paid_conversion(i.tables.periods, i.pairs, i.settings)
 
 
@@ -521,19 +522,24 @@ def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_income_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Merges the payment export into the ledger table keyed by payment id."""
+    """Merges the payment export into the ledger table keyed by payment id.
+
+    Rejected payments go to the folder ``<ledger_dir>_rejected``.  Run one load of a
+    ledger at a time.
+    """
     work = new_work_dir(spark, "ingest_income_ledger")
     ledger = ledger_dir or f"{work}/ledger"
     incoming = Tables(spark, data_dir).raw("income_ledger")
-    return ing.merge_ledger(spark, incoming, ledger, f"{work}/quarantine")
+    return ing.merge_ledger(spark, incoming, ledger, f"{ledger.rstrip('/')}_rejected")
 
 
 def ingest_user_subscriptions(spark: SparkSession, data_dir: str, periods_dir: str | None = None) -> DataFrame:
-    """Upserts subscription periods by id and reports open or reversed periods."""
+    """Upserts subscription periods by id; open or reversed periods are also listed in
+    the folder ``<periods_dir>_problems``."""
     work = new_work_dir(spark, "ingest_user_subscriptions")
     periods = periods_dir or f"{work}/periods"
     incoming = Tables(spark, data_dir).raw("user_subscriptions")
-    return ing.upsert_periods(spark, incoming, periods, f"{work}/problems")
+    return ing.upsert_periods(spark, incoming, periods, f"{periods.rstrip('/')}_problems")
 
 
 def ingest_referrals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -546,12 +552,12 @@ def ingest_referrals(spark: SparkSession, data_dir: str, output_dir: str | None
 
 # Referral chains -----------------------------------------------------------
 
-def referral_root_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def referral_root_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    i = Inputs(spark, data_dir, settings)
     edges = chains.referral_edges(i.tables.links, i.tables.attempts, i.settings)
     return chains.referral_root_source(edges, i.pairs)
 
 
-def referral_tree_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return chains.referral_tree_size(chains.referral_edges(t.links, t.attempts))
+def referral_tree_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = Tables(spark, data_dir, settings)
+    return chains.referral_tree_size(chains.referral_edges(t.links, t.attempts, settings))

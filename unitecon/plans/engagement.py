@@ -17,6 +17,7 @@ from unitecon.functions import month_start, ratio, week_start
 from unitecon.operators import user_count, with_total
 from unitecon.plans.sql_base import statement
 from unitecon.settings import DEFAULTS, Settings
+from unitecon.sources.workspace import materialize
 
 PERIODS = {
     "day": lambda c: F.to_date(c),
@@ -57,10 +58,11 @@ def cohort_retention(actions: DataFrame, pairs: DataFrame, unit: str, settings:
     """Share of each first-activity cohort active again ``period_offset`` periods later.
 
     ``unit`` is ``week`` (weeks start on Monday) or ``month``.  Every offset from 0
-    up to the last active period of the whole log appears, empty ones with 0.
+    up to the last active period of the whole log appears, empty ones with 0.  The
+    distinct users of each period are stored, so the log is read once.
     """
     period = "week_start" if unit == "week" else "month_start"
-    up = user_periods(actions, period).withColumnRenamed(period, "period")
+    up = materialize(user_periods(actions, period).withColumnRenamed(period, "period"))
     first = up.groupBy("user_id").agg(F.min("period").alias("cohort_start"))
     last = up.select(F.max("period")).scalar()
     listed = pairs.select("user_id", "source", "primary")

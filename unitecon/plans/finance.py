@@ -15,6 +15,7 @@ from unitecon.functions.columns import MONEY
 from unitecon.operators import with_total
 from unitecon.plans.sql_base import msum, statement
 from unitecon.settings import DEFAULTS, Settings
+from unitecon.sources.workspace import materialize
 
 _HOUR_US = 3_600_000_000
 
@@ -61,10 +62,11 @@ def top_cost_users(actions: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the highest API cost and their share of all API cost.
 
     Spark plans the ordered limit as a per-partition top-k followed by one
-    merge of at most ``k`` rows per partition; the total is a scalar subquery.
+    merge of at most ``k`` rows per partition.  The sums per user are stored, so
+    the log is read once for both the ranking and the total.
     """
-    per_user = cost_per_user(actions)
-    total = actions.select(F.sum(F.col("cost").cast(MONEY)).cast("double")).scalar()
+    per_user = materialize(cost_per_user(actions))
+    total = per_user.select(F.sum("_cost").cast("double")).scalar()
     top = per_user.orderBy(F.desc("_cost"), F.asc("user_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("_cost"), F.asc("user_id")))
     return top.select(

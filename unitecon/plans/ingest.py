@@ -90,6 +90,11 @@ def upsert_periods(spark: SparkSession, incoming: DataFrame, periods_dir: str, p
     cols = ["subscription_id", "user_id", "subscription_type", "start_date", "end_date", "created_at"]
     batch = incoming.where(F.col("subscription_id").isNotNull()).select(*cols)
     current = _current(spark, periods_dir, batch.withColumn("problem", F.lit(None).cast("string")))
+    if committed_versions(spark, periods_dir):
+        stored = current.select("subscription_id", F.col("created_at").alias("_at"), F.lit(True).alias("_known"))
+        later = F.col("created_at").isNotNull() & (F.col("_at").isNull() | (F.col("created_at") > F.col("_at")))
+        if batch.join(stored, "subscription_id", "left").where(F.col("_known").isNull() | later).isEmpty():
+            return current
     both = current.select(*cols, F.lit(1).alias("_stored")).unionByName(batch.withColumn("_stored", F.lit(0)))
     latest = both.groupBy("subscription_id").agg(
         F.max_by(F.struct(*cols[1:]), F.struct("created_at", "_stored")).alias("_row")

@@ -174,10 +174,6 @@ def lifetime_value(efficiency: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def margin_by_source(revenue: DataFrame, costs: DataFrame) -> DataFrame:
-    return rev.margin_by_source(revenue, costs)
-
-
 # DuckDB statements of the report chain.
 
 _FINANCE_LOOK = """

@@ -6,7 +6,9 @@ values the lifetime-value report was defined with.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,12 @@ class Settings:
     approx_distinct_rsd: float = 0.01
     # Accuracy parameter of approximate percentiles (rank error about 1/accuracy).
     approx_percentile_accuracy: int = 1000
-    extra: dict = field(default_factory=dict, compare=False)
+    # Count only actions and payments from ``since`` on and before ``until`` (None: no bound).
+    since: datetime | None = None
+    until: datetime | None = None
+    # Folders that a loading job wrote, by table name.  They hold each row once, so
+    # reports read them in place of the raw table and look for no copies.
+    loaded: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def action_types(self) -> tuple[str, ...]:

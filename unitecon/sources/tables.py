@@ -9,9 +9,15 @@ one row per action, period, payment, campaign entry and distinct link attempt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unitecon.settings import DEFAULTS, Settings
 from unitecon.sources.schemas import KEYS, SCHEMAS, check_schema
+from unitecon.sources.snapshot import committed_versions
+
+# Tables that a report's date range applies to.
+DATED = ("paid_actions", "income_ledger")
 
 # Stored schemas by (path, modification time, size): a table is inferred once
 # per version of its files, not once per job.
@@ -71,22 +77,39 @@ def one_per_key(df: DataFrame, key: str, columns: list[str] | None = None) -> Da
 class Tables:
     """Lazily loaded inputs of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
+        self.settings = settings
         self.data_dir = data_dir
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """The table as stored, with declared columns only."""
+        """The table as stored, with declared columns only, in the settings' date range."""
         if name not in self._raw:
-            self._raw[name] = read_declared(self.spark, table_path(self.data_dir, name), name)
+            df = read_declared(self.spark, self._path(name), name)
+            if name in DATED and self.settings.since:
+                df = df.where(F.col("datetime") >= F.lit(self.settings.since).cast("timestamp_ntz"))
+            if name in DATED and self.settings.until:
+                df = df.where(F.col("datetime") < F.lit(self.settings.until).cast("timestamp_ntz"))
+            self._raw[name] = df
         return self._raw[name]
 
+    def _path(self, name: str) -> str:
+        folder = self.settings.loaded.get(name)
+        if folder is None:
+            return table_path(self.data_dir, name)
+        versions = committed_versions(self.spark, folder)
+        return f"{folder.rstrip('/')}/{versions[-1]}" if versions else folder
+
+    def _one_per_key(self, df: DataFrame, name: str, columns: list[str] | None) -> DataFrame:
+        if name not in self.settings.loaded:
+            return one_per_key(df, KEYS[name], columns)
+        return df if columns is None else df.select(*columns)
+
     def unique(self, name: str) -> DataFrame:
         """The table with one row per key (fact tables) or as stored (others)."""
-        key = KEYS.get(name)
         df = self.raw(name)
-        return one_per_key(df, key) if key else df
+        return self._one_per_key(df, name, None) if name in KEYS else df
 
     def unique_where(self, name: str, condition, columns: list[str] | None = None) -> DataFrame:
         """Rows matching ``condition``, one per key (only ``columns`` and the key,
@@ -96,11 +119,11 @@ class Tables:
         same rows, and the filter reaches the Parquet scan instead of waiting
         for the de-duplication shuffle.
         """
-        return one_per_key(self.raw(name).where(condition), KEYS[name], columns)
+        return self._one_per_key(self.raw(name).where(condition), name, columns)
 
     def unique_columns(self, name: str, columns: list[str]) -> DataFrame:
         """One row per key of a fact table, holding the key and ``columns`` only."""
-        return one_per_key(self.raw(name), KEYS[name], columns)
+        return self._one_per_key(self.raw(name), name, columns)
 
     @property
     def user_sources(self) -> DataFrame:

@@ -62,13 +62,12 @@ def streaming_daily_active_users(
     """Daily active users per source and in total, kept current as the log streams in."""
     prefer_rocksdb_state(spark)
     work = work_dir or new_work_dir(spark, "streaming_daily_active_users")
-    pairs = attr.user_source_pairs(Tables(spark, data_dir).user_sources, settings).select("user_id", "source")
-    listed = pairs.select("user_id").distinct()
+    pairs = attr.user_source_pairs(Tables(spark, data_dir).user_sources, settings).select("user_id", "source", "primary")
     log = table_stream(spark, data_dir, "paid_actions", max_files_per_trigger)
     seen = log.select("user_id", F.to_date("datetime").alias("day")).dropDuplicates(["user_id", "day"])
-    by_source = seen.join(pairs, "user_id").select("source", "day")
-    overall = seen.join(listed, "user_id").select(F.lit(settings.total_label).alias("source"), "day")
-    counts = by_source.unionByName(overall).groupBy("source", "day").agg(F.count(F.lit(1)).alias("active_users"))
+    # A user's primary source also stands for the user in the total.
+    rows = F.when(F.col("primary"), F.array("source", F.lit(settings.total_label))).otherwise(F.array("source"))
+    counts = seen.join(pairs, "user_id").select(F.explode(rows).alias("source"), "day").groupBy("source", "day").agg(F.count(F.lit(1)).alias("active_users"))
     out = f"{work}/daily_active_users"
     q = (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{work}/_checkpoint")
          .foreachBatch(snapshot_sink(out)).trigger(availableNow=True).start())
