@@ -64,7 +64,15 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark, tmp_path):
     path = str(tmp_path / "lines")
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1).write.parquet(path)
     found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.read.parquet(path)).collect()}
-    assert found == {**texts, 2: "keep this line here", 3: "", 4: ""}
+    assert found == {**texts, 1: f"{base}\nshort line", 2: "keep this line here", 3: "", 4: ""}
+
+
+def test_equal_lines_go_whatever_their_number_of_words(spark, tmp_path):
+    texts = {1: "yes\n\n\t\na\tb\tc\td\te\n没有空格的一行", 2: "no\n\n\t\nyes\na\tb\tc\td\te\n没有空格的一行\n \u00a0\n \u00a0"}
+    path = str(tmp_path / "short")
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.read.parquet(path)).collect()}
+    assert found == {1: texts[1], 2: "no\n\n\t\n \u00a0\n \u00a0"}
 
 
 def _one_edit_apart(a, b):
@@ -96,7 +104,7 @@ def test_repeated_lines_match_all_pairs(spark, tmp_path):
         for line in text.split("\n"):
             words = line.split(" ")
             near = len(words) >= lines.NEAR and any(len(x) >= lines.NEAR and _one_edit_apart(words, x) for x in earlier)
-            if len(words) < lines.SHORTEST or not (near or words in earlier):
+            if not line or not (near or words in earlier):
                 kept.append(line)
             earlier.append(words)
         expected[doc_id] = "\n".join(kept)

@@ -12,8 +12,8 @@ Keys are only made for lines that can have a neighbour.  One edit leaves the fir
 the last half of a line alone, so lines that share neither half with another drop out.
 Equal lines are one line from the start, which keeps boilerplate cheap.
 
-Words stand between single spaces, so a doubled space is one more, empty word.  A line of fewer than ``SHORTEST`` words is never dropped, one of fewer than ``NEAR``
-words only for an equal line.
+Words stand between single spaces, so a doubled space is one more, empty word.  A line
+of fewer than ``NEAR`` words is dropped only for an equal line, a blank line never.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from unitecon.llm.storage import stored
 from unitecon.sources.tables import table_path
 
-SHORTEST = 4
 NEAR = 10
 
 
@@ -91,7 +90,7 @@ def _only(text: str, open_: str) -> Column:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(__row, dropped): numbers of the lines to drop, from 0, for rows that lose any."""
     size = F.expr("octet_length(line) - octet_length(replace(line, ' ', '')) + 1")
-    lines = _lines(_numbered(documents.select("doc_id", "text"))).withColumn("n", size).where(f"n >= {SHORTEST}")
+    lines = _lines(_numbered(documents.select("doc_id", "text"))).where(F.col("line").rlike(r"(?U)\S")).withColumn("n", size)
     same = (F.xxhash64("line").alias("h"), F.xxhash64(F.lit(7), "line").alias("h2"))
     rows = stored(lines.select("at", *same, "n", _halves().alias("halves")), "lines")
     kinds = stored(rows.groupBy("h", "h2").agg(F.min(F.struct("at", "n", "halves")).alias("one"), F.count("*").alias("times")), "lines")
