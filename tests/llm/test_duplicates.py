@@ -59,12 +59,13 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark, tmp_path):
         4: f"{base} twelve\n{base.replace('two ', '')}",  # one added, one left out
         5: base.replace("two", "2").replace("ten", "10"),  # two changes
         6: None,
-        7: "keep this line now",  # too short for near matches
+        7: "keep this line now\nkeep this line\nkeep a line",  # the last two are too short for near matches
+        8: f"{base.replace(' ', chr(9))} twelve thirteen\n{base.replace(' ', chr(9)).replace('six', '6')} twelve thirteen",
     }
     path = str(tmp_path / "lines")
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1).write.parquet(path)
     found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.read.parquet(path)).collect()}
-    assert found == {**texts, 1: f"{base}\nshort line", 2: "keep this line here", 3: "", 4: ""}
+    assert found == {**texts, 1: f"{base}\nshort line", 2: "keep this line here", 3: "", 4: "", 7: "keep this line\nkeep a line", 8: ""}
 
 
 def test_equal_lines_go_whatever_their_number_of_words(spark, tmp_path):
@@ -89,7 +90,7 @@ def test_repeated_lines_match_all_pairs(spark, tmp_path):
     for _ in range(60):
         text = []
         for _ in range(4):
-            words = [f"w{k}" for k in range(rng.choice([0, 1]), rng.choice([3, 9, 10, 11, 12]))]
+            words = [f"w{k}" for k in range(rng.choice([0, 1]), rng.choice([3, 4, 5, 9, 10, 11, 12]))]
             for _ in range(rng.randrange(3)):
                 at = rng.randrange(len(words))
                 words[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["", "w1"], ["w5"]])

@@ -12,8 +12,9 @@ Keys are only made for lines that can have a neighbour.  One edit leaves the fir
 the last half of a line alone, so lines that share neither half with another drop out.
 Equal lines are one line from the start, which keeps boilerplate cheap.
 
-Words stand between single spaces, so a doubled space is one more, empty word.  A line
-of fewer than ``NEAR`` words is dropped only for an equal line, a blank line never.
+Words stand between single spaces or tabs, so a doubled space is one more, empty word.
+A line of fewer than ``NEAR`` words, where one word is much of what it says, is dropped
+only for an equal line, a blank line never.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from unitecon.llm.storage import stored
 from unitecon.sources.tables import table_path
 
-NEAR = 10
+NEAR = 4
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
@@ -39,17 +40,22 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.split(F.col(line), " ")
+    return F.split(_spaced(line), " ")
+
+
+def _spaced(line: str) -> Column:
+    return F.replace(F.col(line), F.lit("\t"), F.lit(" "))
 
 
 def _halves() -> Column:
-    """Keys of both halves of a ``line`` of ``n`` words.
+    """Keys of both halves of a ``spaced`` line of ``n`` words.
 
     Two lines that differ by one edit are halved at the length of the shorter, so each
-    line has keys as the shorter (or equal) one and as the longer one of such a pair.
+    line has keys as the shorter (or equal) one, which come first, and as the longer
+    one of such a pair.
     """
     sides = ((0, "{0} DIV 2"), (1, "{0} DIV 2 - {0}"))
-    return F.array(*[F.expr(f"xxhash64({side}, {m}, substring_index(line, ' ', CAST({words.format(m)} AS INT)))") for m in ("n", "(n - 1)") for side, words in sides])
+    return F.array(*[F.expr(f"xxhash64({side}, {m}, substring_index(spaced, ' ', CAST({words.format(m)} AS INT)))") for m in ("n", "(n - 1)") for side, words in sides])
 
 
 def _one_edit(a: str, b: str) -> Column:
@@ -61,8 +67,9 @@ def _one_edit(a: str, b: str) -> Column:
 
 def _near(documents: DataFrame, kinds: DataFrame) -> DataFrame:
     """(a, b): lines that differ by one word from an earlier one."""
-    halves = kinds.where(f"n >= {NEAR}").select("at", F.explode("halves").alias("half"))
-    shared = stored(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "lines")
+    halves = kinds.where(f"n >= {NEAR}").select("at", F.posexplode("halves").alias("side", "half"))
+    # Without a line that has the key as the shorter one, those that share it are no pair.
+    shared = stored(halves.groupBy("half").agg(F.count("*").alias("n"), F.min("side").alias("side")).where("n > 1 AND side < 2").select("half"), "lines")
     open_ = halves.join(shared, "half").select("at").distinct().groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
     texts = _numbered(documents.select("doc_id", "text")).join(open_, "__row")
     lines = stored(_lines(texts.select("doc_id", "__row", _only("text", "__open").alias("text"))).where("line <> ''").withColumn("words", _words("line")).drop("line"), "lines")
@@ -89,8 +96,8 @@ def _only(text: str, open_: str) -> Column:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(__row, dropped): numbers of the lines to drop, from 0, for rows that lose any."""
-    size = F.expr("octet_length(line) - octet_length(replace(line, ' ', '')) + 1")
-    lines = _lines(_numbered(documents.select("doc_id", "text"))).where(F.col("line").rlike(r"(?U)\S")).withColumn("n", size)
+    size = F.expr("octet_length(spaced) - octet_length(replace(spaced, ' ', '')) + 1")
+    lines = _lines(_numbered(documents.select("doc_id", "text"))).where(F.col("line").rlike(r"(?U)\S")).withColumn("spaced", _spaced("line")).withColumn("n", size)
     same = (F.xxhash64("line").alias("h"), F.xxhash64(F.lit(7), "line").alias("h2"))
     rows = stored(lines.select("at", *same, "n", _halves().alias("halves")), "lines")
     kinds = stored(rows.groupBy("h", "h2").agg(F.min(F.struct("at", "n", "halves")).alias("one"), F.count("*").alias("times")), "lines")
