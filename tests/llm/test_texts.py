@@ -97,3 +97,26 @@ def test_nearest_vectors_against_all_pairs(spark, tmp_path):
         score[q] = -np.inf
         hits += len(found[ids[q]] & set(ids[np.argsort(-score)[:20]]))
     assert set(found) == {i for i in ids if i % 20 == 0} and hits >= 0.9 * 20 * len(found)
+
+
+def test_of_many_equal_vectors_the_smallest_ids_are_nearest(spark, tmp_path):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(12000, 16))
+    equal = random.permutation(12000)[:4000]
+    x[equal] = x[equal[0]]
+    ids = random.permutation(12000)
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, x)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = {}
+    for r in neighbours.nearest_vectors(spark, str(tmp_path)).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    copies = sorted(ids[equal].tolist())
+    asked = [i for i in copies if i % 20 == 0]
+    hits = 0
+    for query_id, near in found.items():
+        theirs = [i for i in near if i in set(copies)]
+        assert theirs == [i for i in copies if i != query_id][: len(theirs)]
+        score = (x * x[ids == query_id]).sum(axis=1)
+        score[ids == query_id] = -np.inf
+        hits += len(set(near) & set(ids[np.lexsort((ids, -score))[:20]].tolist()))
+    assert asked and hits >= 0.9 * 20 * len(found)

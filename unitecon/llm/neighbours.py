@@ -5,6 +5,8 @@ pivots in order, and each pivot has an inverted file of the vectors that list it
 at which rank.  Vectors close to each other rank the pivots alike, so a query adds up,
 over its own pivots, how well the ranks agree (the footrule distance of the two
 orders).  The best ``SHARE`` of the vectors are then ranked by exact inner product.
+Equal vectors are searched as one, so that many copies of a vector neither push others
+out of that share nor leave it to chance which of them are found.
 
 Vectors and queries are dealt out in blocks of bounded size and each pair of blocks is
 one task, so every row is searched, and copies or dense regions load no task more than
@@ -41,26 +43,43 @@ def ranks(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :listed]
 
 
+def copies(vectors: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+    """The places of each distinct vector, by ``order`` within and among them."""
+    places: dict[bytes, list[int]] = {}
+    for place in np.argsort(order, kind="stable").tolist():
+        # Adding 0 turns -0.0, which is equal but has other bytes, into 0.0.
+        places.setdefault((vectors[place] + 0.0).tobytes(), []).append(place)
+    return [np.array(p) for p in places.values()]
+
+
 def search_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, pivots: np.ndarray, top: int, order: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query the places and scores of its ``top`` nearest in a block.
 
     ``own[q]`` is the query's own place in the block, or -1; ``order`` breaks ties.
     """
-    theirs = ranks(vectors, pivots)
-    listed = theirs.shape[1]
-    files = np.zeros((len(pivots), len(vectors)), np.uint8)
-    files[theirs, np.arange(len(vectors))[:, None]] = listed - np.arange(listed, dtype=np.uint8)
-    examined = min(len(vectors), max(LEAST, int(SHARE * len(vectors))))
+    # One more than asked for, as a query's own place may be among them.
+    same = [places[: top + 1] for places in copies(vectors, order)]
+    distinct = vectors[[places[0] for places in same]]
+    theirs = ranks(distinct, pivots)
+    count, listed = theirs.shape
+    files = np.zeros((len(pivots), count), np.uint8)
+    files[theirs, np.arange(count)[:, None]] = listed - np.arange(listed, dtype=np.uint8)
+    examined = min(count, max(LEAST, int(SHARE * count)))
     found = []
     for q, (query, mine) in enumerate(zip(queries, ranks(queries, pivots))):
-        agree = np.zeros(len(vectors), np.uint16)
+        agree = np.zeros(count, np.uint16)
         for rank, pivot in enumerate(mine):
             agree += np.minimum(files[pivot], listed - rank)
-        near = np.argpartition(agree, len(vectors) - examined)[len(vectors) - examined :]
-        near = near[near != own[q]]
-        score = vectors[near] @ query
-        best = np.lexsort((order[near], -score))[:top]
-        found.append((near[best], score[best]))
+        # Of equal agreement, the vector that comes first by ``order`` is the better one.
+        worth = agree.astype(np.int64) * count - np.arange(count)
+        near = np.argpartition(worth, count - examined)[count - examined :]
+        near = near[np.lexsort((near, -(distinct[near] @ query)))[: top + 1]]
+        # Summed row by row, so that copies in other blocks get the same score to the last bit.
+        score = np.repeat((distinct[near] * query).sum(axis=1), [len(same[n]) for n in near])
+        places = np.concatenate([same[n] for n in near])
+        score, places = score[places != own[q]], places[places != own[q]]
+        best = np.lexsort((order[places], -score))[:top]
+        found.append((places[best], score[best]))
     return found
 
 
@@ -72,10 +91,11 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 20) -> DataFrame:
     Rows without a usable vector, or of another length than the pivots, take no part.
     """
     rows = vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").cast("array<double>").alias("v"), F.coalesce(queries, F.lit(False)).alias("asked")).where(usable("embedding"))
-    sample = rows.select("row", "v").orderBy(F.xxhash64("row"), "row").limit(PIVOTS).collect()
+    # Equal pivots would tell nothing apart, so more rows are drawn and copies left out.
+    sample = rows.select("row", "v").orderBy(F.xxhash64("row"), "row").limit(4 * PIVOTS).collect()
     schema = "query long, query_id long, vec_id long, score double"
     width = len(sample[0]["v"]) if sample else 0
-    pivots = np.array([r["v"] for r in sample if len(r["v"]) == width]).reshape(-1, width)
+    pivots = np.array(list(dict.fromkeys(tuple(r["v"]) for r in sample if len(r["v"]) == width))[:PIVOTS]).reshape(-1, width)
     rows = rows.where(F.size("v") == width)
     count = rows.agg(F.count("*"), F.count_if("asked")).first()
     across, down = (max(1, -(-n // BLOCK)) for n in count)
