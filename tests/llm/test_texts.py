@@ -46,6 +46,21 @@ def test_encoding_restores_every_text_and_scores_best(documents, tokenizers):
     assert coder.encode(text) == whole and coder.decode(whole) == text
 
 
+def test_long_words_are_encoded_in_a_short_window(tokenizers, monkeypatch):
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        coder = pieces.Pieces(f.read())
+    search, windows = coder._search, []
+    monkeypatch.setattr(coder, "_search", lambda window, *rest: windows.append(len(window)) or search(window, *rest))
+    for word in ("unbelievablestreams" * 1000, "没有空格的一行" * 3000, "a" * 5000 + "b"):
+        windows.clear()
+        found = coder.encode(word)
+        assert word[0] == "a" or max(windows) < 3 * pieces.PART
+        whole, size = pieces.SPACE + word, len(word) + 1
+        back = [(0, 0)] * (size + 1)
+        search(whole, 0, size, [0.0] + [-np.inf] * size, back)
+        assert found == coder._path(whole, back, size)
+
+
 def test_packing_holds_every_piece_once(documents, tokenizers):
     from tokenizers import Tokenizer
 

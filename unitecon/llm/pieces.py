@@ -4,7 +4,11 @@ The best segmentation maximises the sum of the pieces' scores in the model file.
 A Viterbi search runs along the text and keeps only the positions that a piece may
 still start from or end at, which is at most the longest piece.  As soon as every
 surviving path passes through one boundary, the ids before it are final and leave
-the window, so a text of any length is encoded in constant memory.
+the window, so a text of any length is encoded in constant memory.  Only where paths
+never meet, as in a long run of one character, the window lasts as long as the run.
+
+If no piece spans two words, words are searched one by one, and the short ones, which
+come again and again, are looked up.
 """
 
 from __future__ import annotations
@@ -70,6 +74,7 @@ class Pieces:
         window, at = "", 0  # the text since the last final boundary, and how far it is searched
         best: list[float] = [0.0]  # score of the best path to each boundary
         back: list[tuple[int, int]] = [(0, 0)]  # where its last piece starts, and the piece
+        retry = 0  # after a vain look for a final boundary, the size from which the next one pays
         more, parts = True, iter(parts)
         while more:
             part = next(parts, None)
@@ -81,7 +86,10 @@ class Pieces:
             until = size if not more else max(at, size - self.longest)
             self._search(window, at, until, best, back)
             at = until
-            final = self._meeting(back, best, at) if more else size
+            final = 0 if more else size
+            if more and size >= retry:
+                final = self._meeting(back, best, at)
+                retry = 0 if final else 2 * size
             if final:
                 yield self._path(window, back, final)
                 window, at, base = window[final:], at - final, best[final]
@@ -108,15 +116,24 @@ class Pieces:
             end = start
         return ids[::-1]
 
+    def _streamed(self, text: str, start: int, end: int) -> list[int]:
+        parts = (text[k : min(k + PART, end)] for k in range(start, end, PART))
+        return [i for run in self.stream(parts) for i in run]
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text; an empty text has none."""
         if not text:
             return []
         text = SPACE + text.replace(" ", SPACE)
         if not self.by_word:
-            return [i for run in self.stream(text[k : k + PART] for k in range(0, len(text), PART)) for i in run]
+            return self._streamed(text, 0, len(text))
         out: list[int] = []
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text):
+        for found in re.finditer(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text):
+            start, end = found.span()
+            if end - start > PART:
+                out += self._streamed(text, start, end)
+                continue
+            word = found.group()
             ids = self.known.get(word)
             if ids is None:
                 size = len(word)
