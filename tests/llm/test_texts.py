@@ -77,6 +77,19 @@ def test_packing_holds_every_piece_once(documents, tokenizers):
     assert sum(r.length for r in found) == expected
 
 
+def test_a_quoted_special_token_has_its_single_id(spark, tokenizers):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(tokenizers, "byte_bpe_50k.json")
+    # Made up for the test: a text that quotes the mark between documents.
+    texts = ["Texts are joined by <|endoftext|> in the corpus.", "<|endoftext|>", "no <|mark|> here"]
+    cut = packing.tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in cut.collect()}
+    reference = Tokenizer.from_file(file)
+    assert found == {i: [*reference.encode(t, add_special_tokens=False).ids, packing.SEPARATOR] for i, t in enumerate(texts)}
+    assert len(found[1]) == 2
+
+
 def test_archives_keep_equal_pages_once(spark, tmp_path):
     html = "<p>" + "same " * 400
     rows = [(1, "http://a/ü", html), (2, "http://b\n", html), (2, "http://b", html), (3, None, None), (4, "http://c", "x"), (5, "http://d", "x"), (None, "http://e", html)]

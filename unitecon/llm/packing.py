@@ -54,23 +54,43 @@ def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token) and not token.startswith("<|")}
 
 
+def added_tokens(tokenizer_file: str) -> list[str]:
+    """Strings that the tokenizer turns into one id wherever they stand in a text."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return [token["content"] for token in json.load(f).get("added_tokens") or []]
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: doc_id, piece, start and ids (little-endian 32-bit numbers).
 
     A document is its tokens and a separator; a null text is only the separator.
     A document longer than ``capacity`` is cut so that all pieces but the first are
-    full.  Strings of special tokens in a text count as ordinary text.
+    full.  A text that holds the string of an added token is left to the tokenizer
+    itself, which gives that string its single id; all others take a faster way.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(byte_ranks(tokenizer_file))
+    context = documents.sparkSession.sparkContext
+    ranks, added = context.broadcast(byte_ranks(tokenizer_file)), added_tokens(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = context.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
 
         coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        tokenizer = None
+
+        def ids_of(text: str) -> list[int]:
+            nonlocal tokenizer
+            if not any(token in text for token in added):
+                return coder.encode_ordinary(text)
+            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [])
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*coder.encode_ordinary(text.as_py() or ""), SEPARATOR], "<u4")
+                ids = np.array([*ids_of(text.as_py() or ""), SEPARATOR], "<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity)
