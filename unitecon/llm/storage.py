@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of a file or folder in Spark's notation, and its path there."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "dbfs":  # mounted on every machine of its clusters
+        path = "/dbfs/" + rest.lstrip("/")
+    elif scheme in ("s3a", "s3n"):
+        path = f"s3:{rest}"
+    elif scheme == "file":
+        path = "/" + rest.lstrip("/")
+    return pa.fs.FileSystem.from_uri(path)
+
+
 def text_store(documents: DataFrame) -> DataFrame:
     """The rows with a unique ``__row`` and the text compressed in ``__text``.
 
