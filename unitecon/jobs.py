@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from unitecon.plans import acquisition as acq
 from unitecon.plans import attribution as attr
+from unitecon.plans import daily_facts
 from unitecon.plans import engagement as eng
 from unitecon.plans import finance as fin
 from unitecon.plans import ingest as ing
@@ -550,6 +551,20 @@ def ingest_referrals(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(attempts_version)
 
 
+def daily_source_facts(spark: SparkSession, data_dir: str, facts_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Loads the folder's users, actions, payments and advertising entries into the table
+    of daily figures per source and returns the table.
+
+    Run again with the same ``facts_dir`` for each further portion of the data;
+    ``daily_facts.read`` gives the figures of a date range.
+    """
+    root = (facts_dir or new_work_dir(spark, "daily_source_facts")).rstrip("/")
+    i = Inputs(spark, data_dir, settings)
+    actions = i.tables.unique_columns("paid_actions", ["user_id", "datetime", "cost"])
+    daily_facts.load(spark, daily_facts.entries(actions, i.usd, i.tables.campaigns), i.pairs, root)
+    return daily_facts.read(spark, root)
+
+
 # Referral chains -----------------------------------------------------------
 
 def referral_root_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
