@@ -2,7 +2,7 @@
 
 from unitecon import jobs
 from unitecon.plans import (
-    acquisition, attribution, daily_facts, engagement, finance, ingest, referral_chains, referrals, report, revenue,
+    acquisition, attribution, daily_facts, engagement, finance, ingest, paid_subscriptions, referral_chains, referrals, report, revenue,
     subscriptions, usage,
 )
 from unitecon.streaming import jobs as stream_jobs
@@ -63,6 +63,8 @@ CHECKED = {
     "subscription_overlaps": (jobs.subscription_overlaps, subscriptions.SUBSCRIPTION_OVERLAPS_SQL),
     "paid_renewal_rate": (jobs.paid_renewal_rate, subscriptions.PAID_RENEWAL_RATE_SQL),
     "free_to_paid_conversion": (jobs.free_to_paid_conversion, subscriptions.FREE_TO_PAID_CONVERSION_SQL),
+    "reconcile_subscription_payments": (jobs.reconcile_subscription_payments, paid_subscriptions.RECONCILE_SQL),
+    "paid_subscriber_flow": (jobs.paid_subscriber_flow, paid_subscriptions.SUBSCRIBER_FLOW_SQL),
     "daily_source_facts": (jobs.daily_source_facts, daily_facts.DAILY_SOURCE_FACTS_SQL),
     "scan_tables": (jobs.scan_tables, ingest.SCAN_TABLES_SQL),
     "ingest_income_ledger": (jobs.ingest_income_ledger, ingest.INGEST_INCOME_LEDGER_SQL),

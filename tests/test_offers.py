@@ -1,11 +1,13 @@
 """Costs of new users, free offers and referral rewards, on rows worked out by hand."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
-from tests.tables import ts, user, write_tables
+from tests.tables import action, payment, ts, user, write_tables
 from unitecon import jobs
+from unitecon.settings import DEFAULTS
 from unitecon.sources.schemas import SchemaDriftError
 
 
@@ -69,3 +71,24 @@ def test_report_fails_on_a_drifted_table_it_does_not_plot(spark):
     spark.range(1).write.mode("overwrite").parquet(f"{folder}/user_subscriptions.parquet")
     with pytest.raises(SchemaDriftError):
         jobs.lifetime_value(spark, folder)
+
+
+def test_the_report_runs_on_derived_assumptions(spark, tmp_path):
+    out = str(tmp_path / "assumptions")
+    folder = write_tables(spark, {
+        "user_sources": [user(1, "ads"), user(2, "ads"), user(3, "users_referal")],
+        "ad_campaigns": [(1, "ads", dt.date(2024, 1, 5), 10.0, "net")],
+        "income_ledger": [payment(1, 1, "package", "Text", 400.0, "RUB")],
+        "paid_actions": [action(1, 1, ts("01-05"), "text", "package", 1.0)],
+        "free_grants": [(1, 2, ts("01-01"), "gift", "Text", 10, 5, 3.0)],
+        "referral_rewards": [(1, 10, 1, ts("02-01"), 3, "balance", 0.5)],
+        "source_assumptions": [("ads", 0.1, 1.0, 1.0, 1.0, 1.0, 1.0, 9.0, 9.0)],
+    })
+    written = {r.inkoming_type: tuple(r)[1:] for r in jobs.refresh_source_assumptions(spark, folder, out).collect()}
+    assert written["ads"] == (0.75, None, 3.0, None, None, 0.5, 4.0, 5.0)
+    assert written["users_referal"] == (None, None, None, None, None, None, None, 0.5)
+    assert written["total"][:1] + written["total"][-2:] == (0.75, 4.0, pytest.approx(10 / 3))
+    settings = replace(DEFAULTS, loaded={"source_assumptions": out})
+    report = {r.incoming_type: r for r in jobs.lifetime_value(spark, folder, settings=settings).collect()}
+    assert (report["ads"].profit_margin, report["ads"].avg_package_price_usd, report["ads"].cac) == (0.75, 4.0, 5.0)
+    assert jobs.refresh_source_assumptions(spark, write_tables(spark, {})).count() == 0

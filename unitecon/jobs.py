@@ -23,6 +23,8 @@ from unitecon.plans import engagement as eng
 from unitecon.plans import finance as fin
 from unitecon.plans import ingest as ing
 from unitecon.plans import offers as off
+from unitecon.plans import paid_subscriptions as paid
+from unitecon.plans import propensity
 from unitecon.plans import referral_chains as chains
 from unitecon.plans import referrals as ref
 from unitecon.plans import report as rep
@@ -413,6 +415,21 @@ def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str
     return read_version(spark, version, report, _report_order())
 
 
+def refresh_source_assumptions(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Writes the finance assumptions per source, derived from the raw data, and returns them.
+
+    Name the folder in ``settings.loaded["source_assumptions"]`` and the lifetime-value
+    report reads this table in place of the one kept by hand.
+    """
+    out = output_dir or new_work_dir(spark, "source_assumptions")
+    i = Inputs(spark, data_dir, settings, shared=True)
+    grants = i.tables.unique_columns("free_grants", ["user_id", "kind", "actions_granted", "actions_used", "full_cost_usd"])
+    rewards = off.referral_reward_cost(i.tables.unique_columns("referral_rewards", ["invited_user_id", "cost_usd"]), i.pairs, settings)
+    derived = [i.derived_margin, off.free_offer_costs(grants, i.pairs, settings), i.derived_free_tier_cost, i.derived_package_price, i.derived_cac]
+    table = rep.derived_assumptions(i.users, derived, rewards, i.settings)
+    return read_version(spark, write_snapshot(table, out, single_file=True), table)
+
+
 def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Stores the lifetime-value report as the current snapshot and reads it back."""
     root = snapshot_dir or new_work_dir(spark, "snapshot_metrics")
@@ -514,6 +531,26 @@ def free_to_paid_conversion(spark: SparkSession, data_dir: str, settings: Settin
     return sub.free_to_paid_conversion(i.tables.periods, i.pairs, i.settings)
 
 
+def reconcile_subscription_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Paid periods nobody or somebody repeatedly paid for, and payments that opened none."""
+    i = Inputs(spark, data_dir, settings)
+    return paid.reconcile(i.tables.periods, i.usd, i.settings)
+
+
+def paid_subscriber_flow(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Paying subscribers gained, regained, kept and lost each month."""
+    i = Inputs(spark, data_dir, settings)
+    return paid.subscriber_flow(i.tables.periods, i.pairs, i.settings)
+
+
+def payer_propensity(spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """How likely each user who has not paid yet is to pay within the payer window; saves
+    the fitted model and its quality below ``model_dir``, a new folder."""
+    t = Tables(spark, data_dir, settings)
+    folder = model_dir or new_work_dir(spark, "payer_propensity")
+    return propensity.payer_propensity(t.user_sources, t.raw("paid_actions"), t.periods, t.raw("income_ledger"), folder, settings)
+
+
 # Loading -------------------------------------------------------------------
 
 def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:

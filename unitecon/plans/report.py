@@ -20,6 +20,7 @@ from unitecon.plans import revenue as rev
 from unitecon.plans import usage as use
 from unitecon.plans.sql_base import statement
 from unitecon.settings import DEFAULTS, Settings
+from unitecon.sources.schemas import SCHEMAS
 
 PURCHASES = [
     "num_bought_pkg_photo_audio", "num_bought_pkg_file_video", "num_bought_pkg_text_web",
@@ -84,6 +85,21 @@ def lookup_with_overrides(users: DataFrame, finance: DataFrame, overrides: dict[
     return look.select("source", *LOOKUP)
 
 
+def derived_assumptions(users: DataFrame, derived: list[DataFrame], rewards: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The finance table of assumptions for every report row, from tables per ``source``.
+
+    The referral source costs what its rewards cost per user.  What no table has is NULL;
+    the report fills in its defaults when it reads the table.
+    """
+    rows = users.select("source")
+    for table in derived:
+        rows = rows.join(table, "source", "left")
+    reward = rewards.select("reward_cost_per_user_usd").scalar()
+    cac = F.when(F.col("source") == settings.referral_source, reward).otherwise(F.col("cac"))
+    rows = rows.withColumn("cac", cac).withColumnRenamed("source", "inkoming_type")
+    return rows.select(*SCHEMAS["source_assumptions"].names)
+
+
 def source_metrics(
     users: DataFrame,
     revenue: DataFrame,
