@@ -2,11 +2,14 @@
 
 from tests.tables import ts, user, write_tables
 from unitecon import jobs
+from unitecon.operators import graph
+from unitecon.sources.workspace import materialize
 
 
 def _graph_tables():
-    # Made-up referral graph: 1 <- 2 <- 3 <- 4, 1 <- 5; 10 <- 11 <- 10 is a cycle, 12 -> 11 leads into it.
-    edges = {2: 1, 3: 2, 4: 3, 5: 1, 10: 11, 11: 10, 12: 11, 20: 21}
+    # Made-up referral graph: 1 <- 2 <- 3 <- 4, 1 <- 5; 10 <- 11 <- 10 is a cycle, 12 -> 11 leads into it,
+    # and 14 -> 13 -> 12 follow it.
+    edges = {2: 1, 3: 2, 4: 3, 5: 1, 10: 11, 11: 10, 12: 11, 13: 12, 14: 13, 20: 21}
     links, uses = [], []
     for n, (child, parent) in enumerate(edges.items()):
         links.append((100 + n, parent, ts("01-01"), None))
@@ -44,20 +47,31 @@ def test_roots_and_trees_match_brute_force(spark):
         assert (r.direct_referrer, r.root_user, r.depth) == (parent, root, depth)
         assert r.root_source == (sources.get(root) if root is not None else None)
 
-    finite = {u for u in edges if _walk(edges, u)[0] is not None}
     on_cycle = {10, 11}
     expected = {}
     for p in set(edges.values()) - on_cycle:
         below = {}
-        for u in finite:
+        for u in edges:
             cur, d = u, 0
-            while cur in edges:
+            while cur in edges and d <= len(edges):
                 cur, d = edges[cur], d + 1
                 if cur == p:
                     below[u] = d
                     break
-        direct = sum(1 for c in edges if edges[c] == p)
-        expected[p] = (direct, len(below), max(below.values()) if below else None)
+        expected[p] = (sum(1 for c in edges if edges[c] == p), len(below), max(below.values()))
     got = {r.user_id: (r.direct_referrals, r.total_referrals, r.max_depth)
            for r in jobs.referral_tree_size(spark, folder).collect()}
-    assert got == expected
+    assert got == expected and got[12] == (1, 2, 2)  # 12 is just below the cycle
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "_cut", lambda df: rounds.append(1) or materialize(df))
+    chain = [(i, i - 1) for i in range(1, 61)] + [(100, 101), (101, 102), (102, 100), (103, 100)]
+    chains = graph.resolve_chains(spark.createDataFrame(chain, "user_id long, parent long"))
+    assert {r.user_id for r in chains.where("on_cycle").collect()} == {100, 101, 102}
+    assert len(rounds) <= 10
+    rounds.clear()
+    sizes = {r.user_id: (r.total_referrals, r.max_depth) for r in graph.subtree_sizes(chains).collect()}
+    assert sizes == {i: (60 - i, 60 - i) for i in range(60)}
+    assert len(rounds) <= 8

@@ -1,10 +1,15 @@
 """Loading jobs: reruns change nothing, later versions win, snapshots read back whole."""
 
+import os
 import tempfile
 
-from tests.tables import payment, period, ts, write_tables
+import pandas as pd
+import pytest
+
+from tests.tables import payment, period, ts, user, write_tables
 from tests.test_golden import golden_tables
 from unitecon import jobs
+from unitecon.sources.schemas import SchemaDriftError
 from unitecon.sources.snapshot import committed_versions, read_snapshot
 
 
@@ -17,7 +22,10 @@ def test_ledger_merge_is_idempotent(spark):
     second = sorted(tuple(r) for r in jobs.ingest_income_ledger(spark, folder, ledger_dir=ledger).collect())
     assert first == second and [r[0] for r in first] == [1, 2]
     overlap = write_tables(spark, {"income_ledger": rows[:1] + [payment(4, 4, "package", "Text", 100.0, "RUB")]})
+    before = {f for f in os.listdir(ledger) if f.startswith("part-")}
     merged = jobs.ingest_income_ledger(spark, overlap, ledger_dir=ledger).collect()
+    added = {f for f in os.listdir(ledger) if f.startswith("part-")} - before
+    assert [i for f in added for i in pd.read_parquet(f"{ledger}/{f}")["payment_id"]] == [4]
     assert sorted(r.payment_id for r in merged) == [1, 2, 4]
     assert [r.reason for r in read_snapshot(spark, f"{ledger}_rejected").collect()] == ["missing payer"]
 
@@ -50,4 +58,18 @@ def test_snapshot_reads_back_the_report(spark):
     second = [tuple(r) for r in jobs.snapshot_metrics(spark, folder, snapshot_dir=snap).collect()]
     report = [tuple(r) for r in jobs.lifetime_value(spark, folder).collect()]
     assert first == second == report
-    assert len(committed_versions(spark, snap)) == 2
+    # Any reader finds one result, and the one before is kept aside.
+    assert pd.read_parquet(snap)["incoming_type"].tolist() == [r[0] for r in report]
+    assert len(os.listdir(f"{snap}/_earlier")) >= 1
+
+
+def test_drift_in_one_file_of_a_table_fails(spark, tmp_path):
+    folder = write_tables(spark, {"user_sources": [user(1, "ads")]})
+    table = f"{folder}/user_sources.parquet"
+    rows = spark.read.parquet(table)
+    rows.write.mode("append").parquet(table)
+    found = {r.table_name: (r.stored_rows, r.distinct_rows) for r in jobs.scan_tables(spark, folder).collect()}
+    assert found["user_sources"] == (2, 1)
+    rows.drop("inkoming_type").write.mode("append").parquet(table)
+    with pytest.raises(SchemaDriftError, match="missing column inkoming_type"):
+        jobs.scan_tables(spark, folder)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import os
 from dataclasses import replace
 from datetime import datetime
 
@@ -50,3 +51,13 @@ def test_a_date_range_reaches_the_scan(spark, root):
     found = jobs.api_cost_by_day(spark, folder, dated)
     assert sorted(map(tuple, found.collect()), key=str) == sorted((tuple(r) for r in every if r.day and first <= r.day < last), key=str)
     assert "GreaterThanOrEqual(datetime" in _plan(found)
+
+
+def test_cohorts_keep_their_size_with_a_start_date(spark, root):
+    folder = os.path.join(root, "sf0.001")
+    late = replace(DEFAULTS, since=datetime(2024, 7, 10))
+    for job in (jobs.weekly_cohort_retention, jobs.monthly_cohort_retention):
+        whole = {tuple(r) for r in job(spark, folder).collect()}
+        part = {tuple(r) for r in job(spark, folder, settings=late).collect()}
+        first = min(r[1] for r in part)
+        assert part == {r for r in whole if r[1] >= first} and (first.month, first.day) in ((7, 1), (7, 8))

@@ -11,6 +11,7 @@ back.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from unitecon.plans import subscriptions as sub
 from unitecon.plans import usage as use
 from unitecon.settings import DEFAULTS, Settings
 from unitecon.sources.schemas import BASE_TABLES
-from unitecon.sources.snapshot import read_snapshot, read_version, write_snapshot
+from unitecon.sources.snapshot import read_version, replace_snapshot, write_snapshot
 from unitecon.sources.tables import Tables
 from unitecon.sources.workspace import materialize, new_work_dir
 
@@ -433,9 +434,7 @@ def refresh_source_assumptions(spark: SparkSession, data_dir: str, output_dir: s
 def snapshot_metrics(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Stores the lifetime-value report as the current snapshot and reads it back."""
     root = snapshot_dir or new_work_dir(spark, "snapshot_metrics")
-    report = Inputs(spark, data_dir, settings, shared=True).report()
-    write_snapshot(report, root, _report_order(), single_file=True)
-    return read_snapshot(spark, root).coalesce(1).sortWithinPartitions(*_report_order())
+    return replace_snapshot(Inputs(spark, data_dir, settings, shared=True).report(), root, _report_order())
 
 
 # Engagement ----------------------------------------------------------------
@@ -466,13 +465,15 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str, settings: Se
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    i = Inputs(spark, data_dir, settings)
-    return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "week", i.settings)
+    # A user's cohort is their first period ever, also when the report starts later.
+    i = Inputs(spark, data_dir, replace(settings, since=None))
+    return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "week", settings)
 
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    i = Inputs(spark, data_dir, settings)
-    return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "month", i.settings)
+    # A user's cohort is their first period ever, also when the report starts later.
+    i = Inputs(spark, data_dir, replace(settings, since=None))
+    return eng.cohort_retention(i.tables.raw("paid_actions"), i.pairs, "month", settings)
 
 
 def payer_conversion_by_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,17 +3,15 @@
 Each node has at most one parent.  ``resolve_chains`` finds every node's root by
 pointer jumping: in each round a node's pointer moves to its pointer's pointer,
 so a chain of length L resolves in about log2(L) rounds, each one distributed
-join.  Nodes whose pointer still has a parent after enough rounds lie on or
-lead into a cycle.  ``subtree_sizes`` then counts descendants bottom-up, one
-round per level of depth.  Every round's result is checkpointed to the
+join.  Nodes whose pointer still has a parent in the end lie on or
+lead into a cycle.  ``subtree_sizes`` doubles in the same way how far down each node
+has counted its descendants.  Every round's result is checkpointed to the
 session's checkpoint folder, so lineage stays short and a lost executor only
 recomputes one round.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +29,11 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     runs into a cycle; ``on_cycle`` marks nodes that lie on one.
     """
     edges = _cut(edges.select("user_id", "parent"))
-    n = edges.count()
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 2)
     state = edges.select("user_id", "parent", F.col("parent").alias("anc"), F.lit(1).cast("long").alias("dist"))
-    moved_any = True
-    done = 0
-    while moved_any and done < rounds:
+    before, left = None, (1, 1)
+    # Chains of every length up to the longest end somewhere, so a round in which none
+    # ends leaves only cycles; once its pointers stay as many, they all lie on these.
+    while left[0] and left != before:
         hop = state.select(F.col("user_id").alias("_via"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist"))
         state = _cut(
             state.join(hop, F.col("anc") == F.col("_via"), "left").select(
@@ -46,9 +43,8 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
                 F.col("_via").isNotNull().alias("_moved"),
             )
         )
-        moved_any = not state.where("_moved").isEmpty()
+        before, left = left, tuple(state.where("_moved").agg(F.count("*"), F.count_distinct("anc")).first())
         state = state.drop("_moved")
-        done += 1
     nodes = edges.select(F.col("user_id").alias("_node"))
     marked = state.join(nodes, F.col("anc") == F.col("_node"), "left").withColumn(
         "_cyclic", F.col("_node").isNotNull()
@@ -65,38 +61,30 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
 
 
 def subtree_sizes(chains: DataFrame) -> DataFrame:
-    """``user_id, direct_referrals, total_referrals, max_depth`` for every parent
-    not on a cycle.  Nodes whose chain runs into a cycle count for nobody."""
-    direct = chains.groupBy(F.col("parent").alias("user_id")).agg(F.count(F.lit(1)).alias("direct_referrals"))
-    finite = _cut(chains.where(F.col("depth").isNotNull()).select("user_id", "parent", "depth"))
-    deepest = finite.agg(F.max("depth")).first()[0]
-    levels = []
-    below = None
-    for d in range(deepest or 0, 0, -1):
-        kids = finite.where(F.col("depth") == d)
-        if below is not None:
-            kids = kids.join(below, "user_id", "left")
-        else:
-            kids = kids.withColumn("_total", F.lit(None).cast("long")).withColumn("_height", F.lit(None).cast("int"))
-        level = _cut(
-            kids.groupBy(F.col("parent").alias("user_id")).agg(
-                F.sum(1 + F.coalesce(F.col("_total"), F.lit(0))).alias("_total"),
-                F.max(1 + F.coalesce(F.col("_height"), F.lit(0))).cast("int").alias("_height"),
+    """``user_id, direct_referrals, total_referrals, max_depth`` for every parent not on a cycle.
+
+    Nodes just below a cycle are roots.  Every node knows the size and height of its tree
+    down to a distance, at first 0, and its ancestor at that distance plus 1.  Adding up
+    what the nodes below an ancestor know doubles the distance, so a tree of depth L takes
+    about log2(L) rounds.
+    """
+    on_cycle = chains.where("on_cycle").select(F.col("user_id").alias("parent"))
+    edges = _cut(chains.select("user_id", "parent").join(on_cycle, "parent", "left_anti"))
+    direct = edges.groupBy(F.col("parent").alias("user_id")).agg(F.count("*").alias("direct_referrals"))
+    roots = edges.select(F.col("parent").alias("user_id")).distinct().join(edges.select("user_id"), "user_id", "left_anti")
+    # ``anc`` is NULL for nodes with no ancestor that far up.
+    state = edges.selectExpr("user_id", "parent AS anc").unionByName(roots.selectExpr("user_id", "CAST(NULL AS BIGINT) AS anc"))
+    state, reach = _cut(state.withColumns({"size": F.lit(1).cast("long"), "height": F.lit(0)})), 1
+    while not state.where("anc IS NOT NULL").isEmpty():
+        below = state.where("anc IS NOT NULL").groupBy(F.col("anc").alias("user_id")).agg(F.sum("size").alias("_size"), F.max("height").alias("_height"))
+        further = state.selectExpr("user_id AS anc", "anc AS _anc")
+        state = _cut(
+            state.join(below, "user_id", "left").join(further, "anc", "left").select(
+                "user_id", F.col("_anc").alias("anc"),
+                (F.col("size") + F.coalesce("_size", F.lit(0))).alias("size"),
+                F.greatest("height", F.col("_height") + reach).alias("height"),
             )
         )
-        levels.append(level)
-        below = level
-    cyclic = chains.where("on_cycle").select(F.col("user_id").alias("_c"))
-    rows = direct.join(cyclic, F.col("user_id") == F.col("_c"), "left_anti")
-    if levels:
-        sizes = levels[0]
-        for level in levels[1:]:
-            sizes = sizes.unionByName(level)
-        rows = rows.join(sizes, "user_id", "left")
-    else:
-        rows = rows.withColumn("_total", F.lit(None).cast("long")).withColumn("_height", F.lit(None).cast("int"))
-    return rows.select(
-        "user_id", "direct_referrals",
-        F.coalesce(F.col("_total"), F.lit(0)).cast("long").alias("total_referrals"),
-        F.col("_height").alias("max_depth"),
-    )
+        reach *= 2
+    sizes = state.selectExpr("user_id", "size - 1 AS total_referrals", "height AS max_depth")
+    return direct.join(sizes, "user_id").select("user_id", "direct_referrals", "total_referrals", "max_depth")

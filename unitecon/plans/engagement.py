@@ -60,10 +60,15 @@ def cohort_retention(actions: DataFrame, pairs: DataFrame, unit: str, settings:
     ``unit`` is ``week`` (weeks start on Monday) or ``month``.  Every offset from 0
     up to the last active period of the whole log appears, empty ones with 0.  The
     distinct users of each period are stored, so the log is read once.
+
+    ``actions`` holds the whole history; with ``settings.since``, only cohorts from its
+    period on are returned, each as large as in a report on everything.
     """
     period = "week_start" if unit == "week" else "month_start"
     up = materialize(user_periods(actions, period).withColumnRenamed(period, "period"))
     first = up.groupBy("user_id").agg(F.min("period").alias("cohort_start"))
+    if settings.since:
+        first = first.where(F.col("cohort_start") >= PERIODS[period](F.lit(settings.since).cast("timestamp_ntz")))
     last = up.select(F.max("period")).scalar()
     listed = pairs.select("user_id", "source", "primary")
 

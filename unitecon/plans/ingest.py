@@ -3,9 +3,9 @@ merge, the subscription-period upsert and the referral tables.
 
 Every loader reads with the declared schema and fails on drift.  Rows lacking
 their key go to a quarantine table with a reason instead of being dropped
-silently.  Tables are written as versioned snapshots (see
-:mod:`unitecon.sources.snapshot`), so a reader never sees a half-finished load
-and a rerun over the same input changes nothing.
+silently.  The payment ledger only grows; the other tables are written as versioned
+snapshots (see :mod:`unitecon.sources.snapshot`), so a reader never sees a half-finished
+load.  A rerun over the same input changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.sources.schemas import BASE_TABLES
-from unitecon.sources.snapshot import committed_versions, read_snapshot, write_snapshot
+from unitecon.sources.snapshot import committed_versions, path_exists, read_snapshot, write_snapshot
 from unitecon.sources.tables import Tables
 
 
@@ -53,10 +53,11 @@ def _current(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
 
 
 def merge_ledger(spark: SparkSession, incoming: DataFrame, ledger_dir: str, quarantine_dir: str) -> DataFrame:
-    """Insert payments whose id is not yet in the ledger; returns the ledger.
+    """Add payments whose id is not yet in the ledger; returns the ledger.
 
-    The new ledger version is the old one plus the missing payments, so running
-    the merge again over the same or an overlapping input leaves it unchanged.
+    The ledger only grows: a load writes the missing payments and nothing else, so running
+    it again over the same or an overlapping input leaves the ledger unchanged, and a load
+    that broke off is completed by the next one.
     """
     clean, bad = quarantine(incoming, [
         (F.col("payment_id").isNull(), "missing payment_id"),
@@ -64,13 +65,12 @@ def merge_ledger(spark: SparkSession, incoming: DataFrame, ledger_dir: str, quar
     ])
     if not bad.isEmpty():
         write_snapshot(bad, quarantine_dir)
-    batch = clean.dropDuplicates(["payment_id"])
-    current = _current(spark, ledger_dir, batch)
-    new = batch.join(current.select("payment_id"), "payment_id", "left_anti")
-    if new.isEmpty() and committed_versions(spark, ledger_dir):
-        return read_snapshot(spark, ledger_dir)
-    write_snapshot(current.unionByName(new), ledger_dir)
-    return read_snapshot(spark, ledger_dir)
+    new, known = clean.dropDuplicates(["payment_id"]), path_exists(spark, ledger_dir)
+    if known:
+        new = new.join(spark.read.schema(clean.schema).parquet(ledger_dir).select("payment_id"), "payment_id", "left_anti")
+    if not known or not new.isEmpty():
+        new.select(*clean.columns).write.mode("append").parquet(ledger_dir)
+    return spark.read.schema(clean.schema).parquet(ledger_dir)
 
 
 def period_problem() -> Column:

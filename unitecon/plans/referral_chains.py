@@ -77,15 +77,8 @@ FROM edges e LEFT JOIN roots r USING (user_id)
 """
 
 REFERRAL_TREE_SIZE_SQL = _EDGES_AND_WALK + """
-, on_cycle AS (SELECT DISTINCT user_id FROM walk WHERE cur = user_id),
-direct AS (SELECT parent AS user_id, count(*) AS direct_referrals FROM edges GROUP BY parent),
-below AS (
-    SELECT w.cur AS user_id, count(DISTINCT w.user_id) AS total_referrals, max(w.depth) AS max_depth
-    FROM walk w WHERE w.user_id IN (SELECT user_id FROM roots)
-    GROUP BY w.cur
-)
-SELECT d.user_id, d.direct_referrals, coalesce(b.total_referrals, 0) AS total_referrals,
-       CAST(b.max_depth AS INTEGER) AS max_depth
-FROM direct d LEFT JOIN below b USING (user_id)
-WHERE d.user_id NOT IN (SELECT user_id FROM on_cycle)
+, on_cycle AS (SELECT DISTINCT user_id FROM walk WHERE cur = user_id)
+SELECT cur AS user_id, count(DISTINCT user_id) FILTER (depth = 1) AS direct_referrals,
+       count(DISTINCT user_id) AS total_referrals, CAST(max(depth) AS INTEGER) AS max_depth
+FROM walk WHERE cur NOT IN (SELECT user_id FROM on_cycle) GROUP BY cur
 """

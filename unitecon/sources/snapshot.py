@@ -62,6 +62,31 @@ def write_snapshot(df: DataFrame, root: str, sort_by: list | None = None, single
     return version
 
 
+def replace_snapshot(df: DataFrame, root: str, sort_by: list) -> DataFrame:
+    """Make ``df``, a small result, the one content of the folder ``root`` and read it back.
+
+    The folder holds a single Parquet file that any reader can open.  The new file is
+    written aside and then takes the place of the current one in a single rename, so a
+    reader finds the earlier result or the new one.  A copy of the earlier result stays in
+    ``_earlier``, which readers of the folder skip.
+    """
+    spark, current = df.sparkSession, f"{root.rstrip('/')}/snapshot.parquet"
+    aside = f"{root.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    df.coalesce(1).sortWithinPartitions(*sort_by).write.parquet(aside)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target, fs = _fs(spark, current)
+    if fs.exists(target):
+        earlier, _ = _fs(spark, f"{root.rstrip('/')}/_earlier/{time.time_ns()}.parquet")
+        hadoop.FileUtil.copy(fs, target, fs, earlier, False, conf)
+    (written,) = [s.getPath() for s in fs.listStatus(_fs(spark, aside)[0]) if s.getPath().getName().startswith("part-")]
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(fs.makeQualified(written), fs.makeQualified(target), options)
+    fs.delete(_fs(spark, aside)[0], True)
+    return read_version(spark, root, df, sort_by)
+
+
 def read_version(spark: SparkSession, version: str, like: DataFrame, sort_by: list | None = None) -> DataFrame:
     """A written version read back with the schema of ``like`` (no inference pass);
     with ``sort_by``, as one partition in that order."""

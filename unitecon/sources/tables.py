@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unitecon.settings import DEFAULTS, Settings
+from unitecon.sources.files import one_file_per_schema
 from unitecon.sources.schemas import KEYS, SCHEMAS, check_schema
 from unitecon.sources.snapshot import committed_versions
 
@@ -38,20 +39,28 @@ def _version_key(spark: SparkSession, path: str) -> tuple | None:
     return (path, status.getModificationTime(), status.getLen())
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in a Parquet table (inferred once per file version)."""
+def stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The schema stored in a Parquet table, read once per version of its files.
+
+    Every file must hold the columns declared for ``name`` with their types: a file that
+    lacks one would otherwise read as if its rows had no value there.
+    """
     key = _version_key(spark, path)
     if key is None or key not in _STORED:
-        schema = spark.read.parquet(path).schema
+        table = spark.read.parquet(path)
+        check_schema(name, table.schema)
+        if len(table.inputFiles()) > 1:
+            for file in one_file_per_schema(table):
+                check_schema(name, spark.read.parquet(file).schema)
         if key is None:
-            return schema
-        _STORED[key] = schema
+            return table.schema
+        _STORED[key] = table.schema
     return _STORED[key]
 
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet table, failing on schema drift, with only declared columns."""
-    stored = stored_schema(spark, path)
+    stored = stored_schema(spark, path, name)
     check_schema(name, stored)
     df = spark.read.schema(stored).parquet(path)
     return df.select(*[f.name for f in SCHEMAS[name].fields])

@@ -28,7 +28,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     """``<data_dir>/<name>.parquet`` (a file or a folder of files) as a stream with
     the declared schema; files are taken in arrival order."""
     path = table_path(data_dir, name)
-    check_schema(name, stored_schema(spark, path))
+    check_schema(name, stored_schema(spark, path, name))
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
