@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from unitecon.llm import lines, near_duplicates, repeats
+from pyspark.sql import functions as F
+
+from unitecon.llm import lines, near_duplicates, repeats, warc
 from unitecon.llm.components import components
 
 
@@ -115,3 +117,32 @@ def test_repeated_lines_match_all_pairs(spark, tmp_path):
 def test_odd_rows_keep_their_columns(documents):
     assert lines.drop_repeated_lines(documents).columns == documents.columns
     assert lines.drop_repeated_lines(documents).count() == documents.count()
+
+
+def test_results_do_not_depend_on_how_files_are_split(spark, documents, tmp_path):
+    """Rows keep their numbers when executors come or go between building and reading a result."""
+    rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    path = str(tmp_path / "many.parquet")
+    for k in range(6):
+        rows.withColumns({"doc_id": F.col("doc_id") + 100 * k, "text": F.concat("text", F.lit(f"\n{k}"))}).coalesce(1).write.mode("append").parquet(path)
+    pages = spark.read.parquet(path).select(F.col("doc_id").alias("page_id"), F.lit("http://a").alias("url"), F.col("text").alias("html"))
+    pages.unionByName(pages.withColumn("page_id", F.col("page_id") + 5000)).repartition(6).write.parquet(str(tmp_path / "pages.parquet"))
+
+    def results(before: int, after: int) -> list:
+        found = []
+        for job in (
+            lambda: lines.drop_repeated_lines(spark.read.parquet(path)),
+            lambda: near_duplicates.one_of_each_group(spark.read.parquet(path)),
+            lambda: warc.decide(spark.read.parquet(str(tmp_path / "pages.parquet"))).select("page_id", "__id", "__refers_to"),
+        ):
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
+            result = job()
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", after)
+            # A new plan, which splits the files for the present number of cores.
+            found.append(sorted(map(tuple, result.select("*").collect()), key=str))
+        return found
+
+    try:
+        assert results(1, 1) == results(1, 16)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")

@@ -112,10 +112,11 @@ def test_a_damaged_archive_is_refused():
 def test_nearest_vectors_against_all_pairs(spark, tmp_path):
     random = np.random.default_rng(3)
     vectors = [(i, random.normal(size=16).tolist()) for i in range(900)]
-    odd = [(900, None), (920, [0.0] * 16), (940, [float("nan")] * 16), (960, [None] * 16), (980, vectors[7][1])]
+    odd = [(900, None), (901, [9.0]), (920, [0.0] * 16), (940, [float("nan")] * 16), (960, [None] * 16), (980, vectors[7][1])]
     spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>").coalesce(1).write.parquet(str(tmp_path / "embeddings.parquet"))
-    found = {}
-    for r in neighbours.nearest_vectors(spark, str(tmp_path)).collect():
+    found, result = {}, neighbours.nearest_vectors(spark, str(tmp_path))
+    assert result.count() == 20 * 46
+    for r in result.collect():
         found.setdefault(r.query_id, set()).add(r.vec_id)
     rows = vectors + odd[-1:]
     ids, x = np.array([i for i, _ in rows]), np.array([v for _, v in rows])

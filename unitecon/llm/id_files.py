@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitecon.llm import id_coder, packing
-from unitecon.llm.storage import file_system, stored
+from unitecon.llm.storage import stored
+from unitecon.sources.files import file_system
 from unitecon.sources.tables import table_path
 from unitecon.sources.workspace import new_work_dir
 

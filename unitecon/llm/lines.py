@@ -22,17 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitecon.llm.storage import stored
+from unitecon.llm.storage import numbered, stored
 from unitecon.sources.tables import table_path
 
 NEAR = 4
 
 
-def _numbered(documents: DataFrame) -> DataFrame:
-    """Rows with a number that follows the order of the stored files."""
-    return documents.withColumn("__row", F.monotonically_increasing_id())
-
-
 def _lines(documents: DataFrame) -> DataFrame:
     """(at, line): ``at`` orders lines; rows without doc_id come last."""
     at = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row", "k").alias("at")
@@ -71,7 +66,7 @@ def _near(documents: DataFrame, kinds: DataFrame) -> DataFrame:
     # Without a line that has the key as the shorter one, those that share it are no pair.
     shared = stored(halves.groupBy("half").agg(F.count("*").alias("n"), F.min("side").alias("side")).where("n > 1 AND side < 2").select("half"), "lines")
     open_ = halves.join(shared, "half").select("at").distinct().groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
-    texts = _numbered(documents.select("doc_id", "text")).join(open_, "__row")
+    texts = documents.join(open_, "__row")
     lines = stored(_lines(texts.select("doc_id", "__row", _only("text", "__open").alias("text"))).where("line <> ''").withColumn("words", _words("line")).drop("line"), "lines")
 
     # Running identifiers of what stands before each word and from it to the end.
@@ -95,9 +90,13 @@ def _only(text: str, open_: str) -> Column:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(__row, dropped): numbers of the lines to drop, from 0, for rows that lose any."""
+    """(__row, dropped): numbers of the lines to drop, from 0, for rows that lose any.
+
+    ``documents`` are numbered by ``__row``.
+    """
+    documents = documents.select("__row", "doc_id", "text")
     size = F.expr("octet_length(spaced) - octet_length(replace(spaced, ' ', '')) + 1")
-    lines = _lines(_numbered(documents.select("doc_id", "text"))).where(F.col("line").rlike(r"(?U)\S")).withColumn("spaced", _spaced("line")).withColumn("n", size)
+    lines = _lines(documents).where(F.col("line").rlike(r"(?U)\S")).withColumn("spaced", _spaced("line")).withColumn("n", size)
     same = (F.xxhash64("line").alias("h"), F.xxhash64(F.lit(7), "line").alias("h2"))
     rows = stored(lines.select("at", *same, "n", _halves().alias("halves")), "lines")
     kinds = stored(rows.groupBy("h", "h2").agg(F.min(F.struct("at", "n", "halves")).alias("one"), F.count("*").alias("times")), "lines")
@@ -114,16 +113,17 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     Rows and other columns stay as they are; a null text stays null, and a text that
     loses every line is empty.  The rows must come from stored files.
     """
-    gone = repeated_lines(documents).withColumnRenamed("dropped", "__gone")
+    rows = numbered(documents)
+    gone = repeated_lines(rows).withColumnRenamed("dropped", "__gone")
     kept = F.filter(F.split("text", "\n"), lambda x, k: ~F.array_contains("__gone", k))
     text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return _numbered(documents).join(gone, "__row", "left").withColumn("text", text).select(*documents.columns)
+    return rows.join(gone, "__row", "left").withColumn("text", text).select(*documents.columns)
 
 
 def lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has, and the numbers of those that repeat earlier ones."""
-    documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    documents = numbered(spark.read.parquet(table_path(data_dir, "documents")))
     count = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")
-    sizes = _numbered(documents).select("__row", "doc_id", F.when(F.col("text").isNull(), 0).otherwise(count).alias("n_lines"))
+    sizes = documents.select("__row", "doc_id", F.when(F.col("text").isNull(), 0).otherwise(count).alias("n_lines"))
     found = sizes.join(repeated_lines(documents), "__row", "left")
     return found.select("doc_id", "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped_lines"))

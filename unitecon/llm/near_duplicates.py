@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.llm.components import components
-from unitecon.llm.storage import by_row, stored, text_store, unpack
+from unitecon.llm.storage import by_row, numbered, stored, text_store, unpack
 from unitecon.llm.words import BASE, U64, grams, mix, word_hashes
 from unitecon.sources.tables import table_path
 
@@ -170,7 +170,7 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(__row, doc_id, n_shingles, component_id, label) for every row: the size of its set,
     the smallest doc_id of its group, and a number of the group (null without words).
-    ``__row`` numbers the rows in the order of the stored files.
+    ``__row`` numbers the rows as ``storage.numbered`` does.
 
     Texts without words are linked with nothing.  Rows with a null doc_id belong to
     groups but never name one.  Other columns are dropped.
@@ -228,7 +228,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
     first = stored(found.groupBy("label").agg(F.min_by("__row", order).alias("first")), "near-duplicates")
     gone = found.join(first, "label").where("__row <> first").select("__row")
-    return documents.withColumn("__row", F.monotonically_increasing_id()).join(gone, "__row", "left_anti").drop("__row")
+    return numbered(documents).join(gone, "__row", "left_anti").select(*documents.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from unitecon.llm.storage import numbered, stored
+from unitecon.llm.vectors import common_width
 from unitecon.sources.tables import table_path
 
 PIVOTS = 256
@@ -88,13 +90,13 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 20) -> DataFrame:
 
     ``vectors`` has vec_id and embedding and comes from stored files; ``queries`` marks
     the rows to search for.  A row is never its own neighbour, but a copy of it may be.
-    Rows without a usable vector, or of another length than the pivots, take no part.
+    Rows without a usable vector, or of another length than most, take no part.
     """
-    rows = vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").cast("array<double>").alias("v"), F.coalesce(queries, F.lit(False)).alias("asked")).where(usable("embedding"))
+    rows = numbered(vectors).select(F.col("__row").alias("row"), "vec_id", F.col("embedding").cast("array<double>").alias("v"), F.coalesce(queries, F.lit(False)).alias("asked")).where(usable("embedding"))
     # Equal pivots would tell nothing apart, so more rows are drawn and copies left out.
     sample = rows.select("row", "v").orderBy(F.xxhash64("row"), "row").limit(4 * PIVOTS).collect()
     schema = "query long, query_id long, vec_id long, score double"
-    width = len(sample[0]["v"]) if sample else 0
+    width = common_width(vectors.where(usable("embedding")), "embedding")
     pivots = np.array(list(dict.fromkeys(tuple(r["v"]) for r in sample if len(r["v"]) == width))[:PIVOTS]).reshape(-1, width)
     rows = rows.where(F.size("v") == width)
     count = rows.agg(F.count("*"), F.count_if("asked")).first()
@@ -107,7 +109,8 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 20) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
 
     left = rows.where("asked").select("row", "vec_id", "v", deal("qb", down), every("vb", across))
-    right = rows.select("row", "vec_id", "v", deal("vb", across), every("qb", down))
+    # Both sides are the same rows, so one gets columns of its own.
+    right = rows.select(*(F.col(c).alias(c) for c in ("row", "vec_id", "v")), deal("vb", across), every("qb", down))
 
     def matrix(table: pa.Table) -> np.ndarray:
         return table["v"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -124,7 +127,9 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 20) -> DataFrame:
         columns = list(zip(*out)) or [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(),) * 3 + (pa.float64(),))], ["query", "query_id", "vec_id", "score"])
 
+    # Stored, so that any use of the result, also counting it, finds all its columns.
     found = left.groupBy("qb", "vb").cogroup(right.groupBy("qb", "vb")).applyInArrow(search, schema)
+    found = stored(found, "neighbours")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +23,19 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system of a file or folder in Spark's notation, and its path there."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "dbfs":  # mounted on every machine of its clusters
-        path = "/dbfs/" + rest.lstrip("/")
-    elif scheme in ("s3a", "s3n"):
-        path = f"s3:{rest}"
-    elif scheme == "file":
-        path = "/" + rest.lstrip("/")
-    return pa.fs.FileSystem.from_uri(path)
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows of a stored table with a unique number ``__row`` that stays the same.
+
+    It is made of the row's file and its place there, so reading the table again gives the
+    same numbers also after executors have come or gone and files are split differently.
+    Only a few bytes for each file of the table are broadcast.
+    """
+    spark, file = rows.sparkSession, F.xxhash64("_metadata.file_path")
+    files = sorted(r[0] for r in rows.select(file).distinct().collect())
+    order = spark.createDataFrame(list(zip(files, range(len(files)))), "__file long, __order long")
+    keep = [c for c in rows.columns if c != "__row"]
+    placed = rows.select(*keep, file.alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    return placed.join(F.broadcast(order), "__file").select(*keep, F.shiftleft("__order", 40).bitwiseOR(F.col("__at")).alias("__row"))
 
 
 def text_store(documents: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def text_store(documents: DataFrame) -> DataFrame:
     stored as an empty one; the column ``text`` itself is dropped.
     """
     keep = [c for c in documents.columns if c not in ("text", "__row", "__text")]
-    rows = documents.select(*keep, F.monotonically_increasing_id().alias("__row"), F.coalesce("text", F.lit("")).alias("__text"))
+    rows = numbered(documents).select(*keep, "__row", F.coalesce("text", F.lit("")).alias("__text"))
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

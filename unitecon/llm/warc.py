@@ -17,11 +17,11 @@ from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitecon.llm.storage import stored
+from unitecon.llm.storage import numbered, stored
+from unitecon.sources.files import file_system
 from unitecon.sources.tables import table_path
 from unitecon.sources.workspace import new_work_dir
 
@@ -108,9 +108,9 @@ def decide(pages: DataFrame) -> DataFrame:
     Among equal contents of at least ``SMALLEST_REVISIT`` bytes, the page with the
     largest id keeps the content.  Only digests travel to find them; the pages then
     meet their decision by row, so a content that many pages share loads no task.
-    Row numbers follow the files' order: ``pages`` must come from stored files.
+    ``pages`` must come from stored files.
     """
-    rows = pages.select(F.monotonically_increasing_id().alias("__row"), "page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = numbered(pages).select("__row", "page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     key = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), "__row")
     digests = rows.where(F.octet_length("html") >= SMALLEST_REVISIT).select("__row", "page_id", F.sha1("html").alias("digest"), key.alias("key"))
     kept = digests.groupBy("digest").agg(F.max(F.struct("page_id", "__row", "key")).alias("kept"), F.count("*").alias("n")).where("n > 1")
@@ -128,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = pa.fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         system.create_dir(base, recursive=True)
         out, paths, size = None, [], 0
         for batch in batches:
@@ -157,7 +157,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
-            system, name = pa.fs.FileSystem.from_uri(path)
+            system, name = file_system(path)
             rows: list[tuple] = []
             size = 0
             with system.open_input_stream(name, compression=None) as stream:
