@@ -16,9 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 4096  # ids in a block
+BLOCK = 2048  # ids in a block
 LARGEST = 2**24  # ids are below this
-SLOTS = 11  # each context is hashed to this many bits
+SLOTS = 10  # each context is hashed to this many bits
 SURE = 7  # a prediction counts how often it was right in a row, up to this number
 RENEW = 64  # steps after which the shares of the ranges are computed again
 SHARE = 15  # bits of a share
@@ -64,7 +64,8 @@ class _Blocks:
         self.range_of = np.repeat(np.arange(len(self.bits)), 1 << self.bits)
         self.last, self.before = np.zeros((2, count), np.int64)
         # An entry is the id that followed last, times 8, plus how often it was right.
-        self.followers = np.zeros((2, count << SLOTS), np.int32)
+        self.followers = np.zeros(2 * count << SLOTS, np.int32)
+        self.slots = np.arange(2 * count).reshape(2, count) << SLOTS
         self.used = np.ones((len(self.bits), count), np.int32)
         self.ends = np.zeros((len(self.bits) + 1, count), np.int32)
         self.seen: list[np.ndarray] = []
@@ -85,10 +86,11 @@ class _Blocks:
 
     def predict(self) -> None:
         """Name two ids and set what they get of the distribution."""
-        mask, lane = (1 << SLOTS) - 1, self.lanes << SLOTS
-        self.at2 = lane + ((self.last * 40503 + self.before * 60493 >> 4) & mask)
-        self.at1 = lane + (self.last & mask)
-        self.entry2, self.entry1 = self.followers[0][self.at2], self.followers[1][self.at1]
+        slots, mask = self.slots.copy(), (1 << SLOTS) - 1
+        slots[0] += (self.last * 40503 + self.before * 60493 >> 4) & mask
+        slots[1] += self.last & mask
+        self.at, self.entries = slots, self.followers[slots]
+        self.entry2, self.entry1 = self.entries
         mix = (self.entry2 & 7) << 3 | self.entry1 & 7
         self.longer, self.both = LONGER[mix], BOTH[mix]
         self.unit = U(2**TOTAL) - self.both >> U(SHARE)
@@ -113,18 +115,18 @@ class _Blocks:
         self.low += self.width * start
         self.width *= share
         fresh = (ids << 3).astype(np.int32)
-        for table, at, entry in ((self.followers[0], self.at2, self.entry2), (self.followers[1], self.at1, self.entry1)):
-            table[at] = np.where(entry ^ fresh <= SURE, np.minimum(entry + 1, fresh | SURE), fresh)
+        self.followers[self.at] = np.where(self.entries ^ fresh <= SURE, np.minimum(self.entries + 1, fresh | SURE), fresh)
         self.before, self.last = self.last, ids
         self.seen.append(kind * len(self.lanes) + self.lanes)
         if len(self.seen) == RENEW:
             self._share()
-        while (done := self.width < FULL).any():
-            yield done, self.low >> U(64 - WORD)
-            np.minimum(self.width, FULL - (self.low & FULL - U(1)), out=self.width, where=done)
-            shift = done.astype(U) * U(WORD)
-            self.low <<= shift
-            self.width <<= shift
+        done = np.flatnonzero(self.width < FULL)
+        while len(done):
+            low, width = self.low[done], self.width[done]
+            yield done, low >> U(64 - WORD)
+            self.width[done] = width = np.minimum(width, FULL - (low & FULL - U(1))) << U(WORD)
+            self.low[done] = low << U(WORD)
+            done = done[width < FULL]
 
 
 def encode(ids: np.ndarray, vocabulary: int, block: int = BLOCK) -> list[bytes]:
@@ -135,6 +137,7 @@ def encode(ids: np.ndarray, vocabulary: int, block: int = BLOCK) -> list[bytes]:
     columns = np.zeros((count, steps), np.int32)
     columns.ravel()[: len(ids)] = ids
     blocks, written = _Blocks(count, vocabulary), []
+    lane_kind = np.uint16 if count < 2**16 else np.int64  # numpy sorts short integers much faster
     for now in np.ascontiguousarray(columns.T):
         now = now.astype(np.int64)
         blocks.predict()
@@ -147,9 +150,9 @@ def encode(ids: np.ndarray, vocabulary: int, block: int = BLOCK) -> list[bytes]:
         np.copyto(start, U(0), where=first)
         np.copyto(share, blocks.longer, where=first)
         for done, words in blocks.narrow(now, kind, start, share):
-            written.append((np.flatnonzero(done).astype(np.int32), words[done].astype("<u2")))
+            written.append((done.astype(lane_kind), words.astype("<u2")))
     for shift in range(64 - WORD, -1, -WORD):
-        written.append((blocks.lanes.astype(np.int32), (blocks.low >> U(shift)).astype("<u2")))
+        written.append((blocks.lanes.astype(lane_kind), (blocks.low >> U(shift)).astype("<u2")))
     lane, words = (np.concatenate(x) for x in zip(*written))
     words = words[np.argsort(lane, kind="stable")]
     return [part.tobytes() for part in np.split(words, np.cumsum(np.bincount(lane))[:-1])]
@@ -181,6 +184,6 @@ def decode(parts: list[bytes], sizes: list[int], vocabulary: int) -> list[np.nda
             np.copyto(start, begin, where=named)
             np.copyto(share, end - begin, where=named)
         for done, _ in blocks.narrow(now, blocks.range_of[now], start, share):
-            code = np.where(done, code << U(WORD) | words[at], code)
-            at += done
+            code[done] = code[done] << U(WORD) | words[at[done]]
+            at[done] += 1
     return [column[:size] for column, size in zip(columns.T, sizes)]

@@ -30,7 +30,7 @@ MARK = b"IDS1"
 HEAD = struct.Struct("<4sIIII")  # mark, documents, blocks, vocabulary, checksum of both tables
 DOCUMENTS = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("ids", "<u8")])
 BLOCKS = np.dtype([("bytes", "<u4"), ("ids", "<u4"), ("crc32", "<u4")])
-SECTION = 2048 * id_coder.BLOCK  # ids after which a section ends with its document
+SECTION = 4096 * id_coder.BLOCK  # ids after which a section ends with its document
 
 
 def section_bytes(doc_ids: list[int | None], texts: list[np.ndarray]) -> bytes:
