@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from unitecon.llm import lines, near_duplicates, repeats, warc
@@ -46,6 +47,16 @@ def test_near_duplicate_groups_match_all_pairs(documents):
     assert near_duplicates.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_sketches_never_overstate_how_far_sets_are_apart():
+    rng = np.random.default_rng(5)
+    for size in (1, 3, 40, 900):
+        for other in (1, size, size * 4 // 3 + 1, 9 * size):
+            pool = np.unique(rng.integers(0, 2**63, 2 * size + other, dtype=np.uint64))
+            a, b = pool[:size], pool[size // 5 : size // 5 + other]
+            assert near_duplicates.apart(near_duplicates.sketch(a), near_duplicates.sketch(b)) <= len(np.setxor1d(a, b))
+            assert near_duplicates.apart(near_duplicates.sketch(a), near_duplicates.sketch(a)) == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 103), (102, 103)]
     found = {tuple(r) for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}

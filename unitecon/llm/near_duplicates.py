@@ -15,8 +15,8 @@ in the corpus, so a passage that many documents quote rarely reaches a prefix.
 * Then members that share a prefix shingle but are not yet connected are compared.
   Members already connected need no comparison, so copies are never paired up.
 
-Two members are compared only if their sizes, and what follows the shingle in both
-sets, leave room for enough shared shingles.
+Two members are compared only if their sizes, what follows the shingle in both sets,
+and small sketches of the sets leave room for enough shared shingles.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ from unitecon.sources.tables import table_path
 
 WORDS = 5
 PERCENT = 75
-BUCKETS = 1 << 14
-ROUNDS = 4
+BUCKETS = 1 << 18
+ROUNDS = 2
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -54,9 +54,13 @@ def alike(a: np.ndarray, b: np.ndarray) -> bool:
     return both > 0 and 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
+def bucket(found: np.ndarray) -> np.ndarray:
+    return (found % U64(BUCKETS)).astype(np.int64)
+
+
 def ordered(found: np.ndarray, crowd: np.ndarray) -> np.ndarray:
     """The set in the order of prefixes: crowded buckets last, else by hash."""
-    level = crowd[(found >> U64(50)).astype(np.int64)]
+    level = crowd[bucket(found)]
     return np.sort((level << U64(60)) | (mix(found) >> U64(4)))
 
 
@@ -71,8 +75,9 @@ def _crowding(store: DataFrame) -> np.ndarray:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for data in batch["__text"]:
-                total += np.bincount((shingles(unpack(data.as_py())) >> U64(50)).astype(np.int64), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["bucket", "n"])
+                np.add.at(total, bucket(shingles(unpack(data.as_py()))), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     found = store.select("__text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(BUCKETS)
@@ -81,23 +86,41 @@ def _crowding(store: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(total / typical, 1))), 0, 15).astype(U64)
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """For each of at least two bits per shingle, whether an odd number of shingles falls on it."""
+    bits = 1 << max(6, (2 * len(found)).bit_length())
+    return np.packbits(np.bincount((found & U64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def apart(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of the two sets with these sketches.
+
+    A shingle of both sets cancels out.  The longer sketch is folded to the size of the other.
+    """
+    short, long = sorted((a, b), key=len)
+    differ = int.from_bytes(short)
+    for at in range(0, len(long), len(short)):
+        differ ^= int.from_bytes(long[at : at + len(short)])
+    return differ.bit_count()
+
+
 def _members(store: DataFrame, crowd: np.ndarray) -> DataFrame:
-    """(__row, n, whole, prefix, cells): set size, identifiers of the set and of its prefix,
-    and how many shingles fall in each of 256 cells."""
+    """(__row, n, whole, prefix, sketch): set size, identifiers of the set and of its prefix,
+    and a sketch of the set."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, cells = [], []
+            out, sketches = [], []
             for data in batch["__text"]:
                 found = shingles(unpack(data.as_py()))
-                cells.append(np.minimum(np.bincount((found >> U64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes())
+                sketches.append(sketch(found))
                 x = ordered(found, crowd)
                 start = mix(x[: prefix_length(len(x))]).sum(dtype=U64) if len(x) else U64(0)
                 out.append((len(x), mix(x * U64(BASE)).sum(dtype=U64), start))
             n, whole, prefix = np.array(out, U64).reshape(-1, 3).T.view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["__row"], *map(pa.array, (n, whole, prefix, cells))], ["__row", "n", "whole", "prefix", "cells"])
+            yield pa.RecordBatch.from_arrays([batch["__row"], *map(pa.array, (n, whole, prefix, sketches))], ["__row", "n", "whole", "prefix", "sketch"])
 
-    return store.select("__row", "__text").mapInArrow(find, "__row long, n long, whole long, prefix long, cells binary")
+    return store.select("__row", "__text").mapInArrow(find, "__row long, n long, whole long, prefix long, sketch binary")
 
 
 def _postings(store: DataFrame, groups: DataFrame, crowd: np.ndarray) -> DataFrame:
@@ -116,29 +139,23 @@ def _postings(store: DataFrame, groups: DataFrame, crowd: np.ndarray) -> DataFra
     return rows.select("__row", "__text").mapInArrow(find, "shingle long, g long, n long, i long")
 
 
-def _plausible(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` that can be alike by the number of shingles in each cell.
-
-    Two sets share at most the smaller count of every cell, so no link is lost.  A
-    count of 255 may stand for more and rules nothing out.
-    """
-    u, v = (counts.select(F.col("__row").alias(x), F.col("n").alias(f"{x}_n"), F.col("cells").alias(f"{x}_cells")) for x in "uv")
+def _plausible(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` that can be alike by their sketches.  No link is lost."""
+    u, v = (sketches.select(F.col("__row").alias(x), F.col("n").alias(f"{x}_n"), F.col("sketch").alias(f"{x}_sketch")) for x in "uv")
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[f"{x}_cells"].to_pylist()), np.uint8).reshape(-1, 256) for x in "uv")
-            most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+            least = np.array([apart(a, b) for a, b in zip(*(batch[f"{x}_sketch"].to_pylist() for x in "uv"))], np.int64)
             size = batch["u_n"].to_numpy() + batch["v_n"].to_numpy()
-            open_ = ((100 + PERCENT) * most >= PERCENT * size) | (a.max(axis=1) == 255) | (b.max(axis=1) == 255)
-            yield batch.select(["u", "v"]).filter(pa.array(open_))
+            yield batch.select(["u", "v"]).filter(pa.array((100 + PERCENT) * least <= (100 - PERCENT) * size))
 
-    return pairs.join(u, "u").join(v, "v").select("u", "v", "u_n", "v_n", "u_cells", "v_cells").mapInArrow(test, "u long, v long")
+    return pairs.join(u, "u").join(v, "v").select("u", "v", "u_n", "v_n", "u_sketch", "v_sketch").mapInArrow(test, "u long, v long")
 
 
-def _verified(store: DataFrame, counts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(store: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (u, v) of ``pairs`` that are alike.  The text of u travels to v."""
     texts = store.select("__row", "__text")
-    pairs = _plausible(counts, pairs)
+    pairs = _plausible(sketches, pairs)
     sent = pairs.join(texts, pairs["u"] == texts["__row"]).select("u", "v", F.col("__text").alias("other"))
     both = sent.join(texts, sent["v"] == texts["__row"]).select("u", "v", "other", "__text")
 
@@ -178,7 +195,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     store = text_store(documents.select("doc_id", "text"))
     crowd = _crowding(store)
     members = by_row(_members(store, crowd))
-    counts = members.select("__row", "n", "cells")
+    sketches = members.select("__row", "n", "sketch")
     sets = members.where("n > 0").groupBy("whole", "n", "prefix").agg(F.min("__row").alias("m"))
     sets = stored(sets, "near-duplicates")
     groups = stored(sets.groupBy("prefix", "n").agg(F.min("m").alias("g")), "near-duplicates")
@@ -191,14 +208,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     listed = stored(listed, "near-duplicates")
 
     inner = grouped.where("m <> g").select(F.col("g").alias("u"), F.col("m").alias("v"))
-    labels = _merged(None, _verified(store, counts, inner))
+    labels = _merged(None, _verified(store, sketches, inner))
     for turn in range(ROUNDS):
         x = _labelled(listed, labels)
         leader = x.groupBy("shingle").agg(F.min_by(F.struct("m", "n", "i", "label"), F.xxhash64("m", F.lit(turn))).alias("y"))
         met = x.alias("x").join(stored(leader, "near-duplicates"), "shingle").where(_may_link("x", "y"))
         met = met.groupBy("x.m", F.col("y.m").alias("u")).agg(F.count("*").alias("shared"))
         best = met.groupBy("m").agg(F.max_by("u", F.struct("shared", "u")).alias("u"))
-        labels = _merged(labels, _verified(store, counts, best.select("u", F.col("m").alias("v"))))
+        labels = _merged(labels, _verified(store, sketches, best.select("u", F.col("m").alias("v"))))
 
     # Everything else that shares a prefix shingle and is not connected yet.
     x = _labelled(listed, labels)
@@ -206,7 +223,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     x = _labelled(grouped.join(grouped.where("m <> g").select("g").distinct(), "g"), labels)
     apart = x.alias("x").join(x.alias("y"), F.expr("x.g = y.g AND x.m < y.m AND x.label <> y.label"))
     pairs = [p.select(F.col("x.m").alias("u"), F.col("y.m").alias("v")) for p in (across, apart)]
-    more = _verified(store, counts, stored(pairs[0].unionByName(pairs[1]).distinct(), "near-duplicates"))
+    more = _verified(store, sketches, stored(pairs[0].unionByName(pairs[1]).distinct(), "near-duplicates"))
     labels = _merged(labels, more)
 
     # Name each component after its smallest doc_id, by way of the distinct sets.
