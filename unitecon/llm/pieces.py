@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import inf
 
 import pyarrow as pa
@@ -155,6 +156,12 @@ class Pieces:
         return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+@lru_cache(maxsize=1)
+def vocabulary(model: bytes) -> Pieces:
+    """The vocabulary of a model, kept with the words it remembers for later tasks of a worker."""
+    return Pieces(model)
+
+
 def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids, and whether decoding the ids gives the text back.
 
@@ -165,7 +172,7 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
         model = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+        pieces = vocabulary(model.value)
         for batch in batches:
             for a, b in slices(batch["text"]):
                 texts = [t or "" for t in batch["text"][a:b].to_pylist()]
