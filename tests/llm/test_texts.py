@@ -61,6 +61,20 @@ def test_long_words_are_encoded_in_a_short_window(tokenizers, monkeypatch):
         assert found == coder._path(whole, back, size)
 
 
+def test_the_linear_program_places_most_pieces_tightly():
+    counts = np.bincount(np.random.default_rng(2).gamma(2, 90, 6000).astype(int).clip(1, 512), minlength=513)
+    plan, left = packing.linear_program(counts)
+    placed = np.zeros_like(counts)
+    for combination, times in plan:
+        assert 512 - packing.SPARE <= sum(length * n for length, n in combination.items()) <= 512
+        for length, n in combination.items():
+            placed[length] += n * times
+    assert (placed + left == counts).all() and (left >= 0).all()
+    by_program, total = (sum(times for _, times in p) for p in (plan, packing.solve(counts)))
+    assert by_program >= 0.8 * total and total <= 1.005 * (counts * np.arange(513)).sum() / 512 + 1
+    assert packing.solve(np.zeros(513, np.int64)) == []
+
+
 def test_packing_holds_every_piece_once(documents, tokenizers):
     from tokenizers import Tokenizer
 

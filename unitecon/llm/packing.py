@@ -5,11 +5,12 @@ planned on the histogram of lengths (at most ``capacity`` numbers, whatever the
 corpus size) and then carried out on the pieces in parallel:
 
 1. The configuration linear program (how often to use each combination of lengths
-   that fits a sequence) is solved approximately by multiplicative weights.  A
-   length that is still short of sequences gains weight; the best combination under
-   the present weights is found by knapsack dynamic programming.
-2. The fractional solution is rounded down, and best-fit takes what is left over,
-   handling equal lengths and equal sequences in groups.
+   that fits a sequence) is solved approximately by multiplicative weights.  A length
+   is worth its size times a weight, which grows while the length lags behind the
+   others; knapsack dynamic programming finds the best combinations at these prices.
+   Each round uses them for whole sequences only, so its steps are rounded at once.
+2. Best-fit takes what no full combination covers any more, handling equal lengths and
+   equal sequences in groups.
 3. Every piece is numbered among those of its length, and its number leads to its
    sequence and offset.
 """
@@ -30,8 +31,10 @@ from unitecon.sources.workspace import new_work_dir
 
 CAPACITY = 2048
 SEPARATOR = 0
-ROUNDS = 300
-STEP = 0.5
+ROUNDS = 400
+STEP = 0.5  # of what is left of a length, how much one round may place
+RATE = 0.02  # how fast the weight of a lagging length grows
+SPARE = 2  # tokens that a sequence of the linear program may leave empty
 
 # A combination of lengths {length: how many}, and for how many sequences it is used.
 Plan = list[tuple[dict[int, int], int]]
@@ -101,8 +104,9 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, piece int, start long, ids binary")
 
 
-def best_combination(worth: np.ndarray) -> dict[int, int]:
-    """The lengths of largest total worth that fit one sequence (``worth`` by length)."""
+def best_choices(worth: np.ndarray) -> np.ndarray:
+    """For each room, a length that the best filling of it holds (``worth`` by length);
+    0 where the best filling leaves a place empty."""
     capacity = len(worth) - 1
     best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
     for room in range(1, capacity + 1):
@@ -112,38 +116,56 @@ def best_combination(worth: np.ndarray) -> dict[int, int]:
             best[room], choice[room] = total[k], k + 1
         else:
             best[room] = best[room - 1]
-    found: dict[int, int] = {}
-    room = capacity
-    while room > 0:
-        if length := int(choice[room]):
-            found[length] = found.get(length, 0) + 1
-        room -= length or 1
-    return found
-
-
-def solve(counts: np.ndarray, rounds: int = ROUNDS) -> Plan:
-    """Fractional use of combinations by multiplicative weights, rounded down."""
-    lengths = np.flatnonzero(counts)
-    covered = np.zeros(len(counts))
-    used: dict[tuple, float] = {}
-    for _ in range(rounds if len(lengths) else 0):
+    return choice
+
+
+def combination_with(length: int, choice: list[int]) -> dict[int, int] | None:
+    """The best combination that holds ``length``, or None if it is not full."""
+    found, room, spare = {length: 1}, len(choice) - 1 - length, SPARE
+    while room > 0 and spare >= 0:
+        other = choice[room]
+        if other:
+            found[other] = found.get(other, 0) + 1
+        else:
+            spare -= 1
+        room -= other or 1
+    return found if spare >= 0 else None
+
+
+def linear_program(counts: np.ndarray, rounds: int = ROUNDS) -> tuple[Plan, np.ndarray]:
+    """Combinations with the number of their sequences, and what is left of ``counts``."""
+    left, weight = counts.copy(), np.ones(len(counts))
+    used: dict[tuple, int] = {}
+    for _ in range(rounds):
+        lengths = np.flatnonzero(left)
         worth = np.full(len(counts), -np.inf)
-        worth[lengths] = np.exp(-covered[lengths]) / counts[lengths]
-        combination = best_combination(worth)
-        # So much that the scarcest length of the combination gains one step.
-        times = STEP * min(counts[length] / n for length, n in combination.items())
-        key = tuple(sorted(combination.items(), reverse=True))
-        used[key] = used.get(key, 0) + times
-        for length, n in combination.items():
-            covered[length] += times * n / counts[length]
-    left, plan = counts.copy(), []
-    scale = max(1.0, covered.max(initial=0))
-    for key, times in sorted(used.items(), key=lambda x: -x[1]):
-        whole = min(int(times / scale), *(int(left[length] // n) for length, n in key))
-        if whole:
-            plan.append((dict(key), whole))
-            for length, n in key:
-                left[length] -= n * whole
+        worth[lengths] = lengths * weight[lengths]
+        choice, taken, scarce = best_choices(worth).tolist(), set(), set()
+        for length in lengths[::-1].tolist():
+            # Each length serves one combination a round, then the prices are set anew.
+            combination = None if length in taken else combination_with(length, choice)
+            if not combination or not taken.isdisjoint(combination):
+                continue
+            if lacking := [k for k, n in combination.items() if left[k] < n]:
+                scarce.update(lacking)
+                continue
+            times = max(1, int(STEP * min(left[k] / n for k, n in combination.items())))
+            key = tuple(sorted(combination.items(), reverse=True))
+            used[key] = used.get(key, 0) + times
+            for k, n in combination.items():
+                left[k] -= n * times
+            taken |= combination.keys()
+        if not taken and not scarce:
+            break
+        share = left[lengths] / counts[lengths]
+        weight[lengths] *= np.exp(RATE * (share - left.sum() / counts.sum()))
+        weight[list(scarce)] *= np.exp(-RATE)
+    return [(dict(key), times) for key, times in used.items()], left
+
+
+def solve(counts: np.ndarray) -> Plan:
+    """Every piece in a sequence: by the linear program, and by best-fit for the rest."""
+    plan, left = linear_program(counts)
     return plan + best_fit(left)
 
 
