@@ -9,11 +9,12 @@ in the corpus, so a passage that many documents quote rarely reaches a prefix.
 
 * Documents with equal sets are one member.  Members with equal prefixes and sizes
   are one group, and only groups are posted under their prefix shingles.
-* In each of a few rounds, every list of postings has one pseudo-random leader, and each
-  member is compared with the leader it shares most shingles with.  This connects
-  almost all of a group of copies with one comparison per member and round.
-* Then members that share a prefix shingle but are not yet connected are compared.
-  Members already connected need no comparison, so copies are never paired up.
+* Every list of postings has one pseudo-random leader, and each member is compared with
+  the leader it shares most shingles with.  This connects most copies of a group with
+  one comparison per member.
+* Then members that share a prefix shingle but are not yet connected are paired, and
+  their sketches compared.  Texts are compared for the first partner of each member,
+  and after that only for pairs that are still unconnected.
 
 Two members are compared only if their sizes, what follows the shingle in both sets,
 and small sketches of the sets leave room for enough shared shingles.
@@ -36,8 +37,8 @@ from unitecon.sources.tables import table_path
 
 WORDS = 5
 PERCENT = 75
-BUCKETS = 1 << 18
-ROUNDS = 2
+BUCKETS = 1 << 16
+ROUNDS = 1
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -152,10 +153,9 @@ def _plausible(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(u, "u").join(v, "v").select("u", "v", "u_n", "v_n", "u_sketch", "v_sketch").mapInArrow(test, "u long, v long")
 
 
-def _verified(store: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(store: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (u, v) of ``pairs`` that are alike.  The text of u travels to v."""
     texts = store.select("__row", "__text")
-    pairs = _plausible(sketches, pairs)
     sent = pairs.join(texts, pairs["u"] == texts["__row"]).select("u", "v", F.col("__text").alias("other"))
     both = sent.join(texts, sent["v"] == texts["__row"]).select("u", "v", "other", "__text")
 
@@ -184,6 +184,13 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels.withColumnRenamed("node", "m"), "m", "left").withColumn("label", F.coalesce("label", "m"))
 
 
+def _unconnected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The (u, v) of ``pairs`` that are in different components so far."""
+    u, v = (labels.select(F.col("node").alias(x), F.col("label").alias(f"{x}_label")) for x in "uv")
+    found = pairs.join(u, "u", "left").join(v, "v", "left")
+    return found.where("coalesce(u_label, u) <> coalesce(v_label, v)").select("u", "v")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(__row, doc_id, n_shingles, component_id, label) for every row: the size of its set,
     the smallest doc_id of its group, and a number of the group (null without words).
@@ -208,14 +215,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     listed = stored(listed, "near-duplicates")
 
     inner = grouped.where("m <> g").select(F.col("g").alias("u"), F.col("m").alias("v"))
-    labels = _merged(None, _verified(store, sketches, inner))
+    labels = _merged(None, _verified(store, _plausible(sketches, inner)))
     for turn in range(ROUNDS):
         x = _labelled(listed, labels)
         leader = x.groupBy("shingle").agg(F.min_by(F.struct("m", "n", "i", "label"), F.xxhash64("m", F.lit(turn))).alias("y"))
         met = x.alias("x").join(stored(leader, "near-duplicates"), "shingle").where(_may_link("x", "y"))
         met = met.groupBy("x.m", F.col("y.m").alias("u")).agg(F.count("*").alias("shared"))
         best = met.groupBy("m").agg(F.max_by("u", F.struct("shared", "u")).alias("u"))
-        labels = _merged(labels, _verified(store, sketches, best.select("u", F.col("m").alias("v"))))
+        labels = _merged(labels, _verified(store, _plausible(sketches, best.select("u", F.col("m").alias("v")))))
 
     # Everything else that shares a prefix shingle and is not connected yet.
     x = _labelled(listed, labels)
@@ -223,8 +230,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     x = _labelled(grouped.join(grouped.where("m <> g").select("g").distinct(), "g"), labels)
     apart = x.alias("x").join(x.alias("y"), F.expr("x.g = y.g AND x.m < y.m AND x.label <> y.label"))
     pairs = [p.select(F.col("x.m").alias("u"), F.col("y.m").alias("v")) for p in (across, apart)]
-    more = _verified(store, sketches, stored(pairs[0].unionByName(pairs[1]).distinct(), "near-duplicates"))
-    labels = _merged(labels, more)
+    pairs = stored(_plausible(sketches, pairs[0].unionByName(pairs[1]).distinct()), "near-duplicates")
+    # In a dense group, the links to each member's first partner connect almost all others.
+    first = _unconnected(pairs, labels).groupBy("v").agg(F.min("u").alias("u"))
+    labels = _merged(labels, _verified(store, first))
+    labels = _merged(labels, _verified(store, _unconnected(pairs, labels)))
 
     # Name each component after its smallest doc_id, by way of the distinct sets.
     ids = members.where("n > 0").join(store.select("__row", "doc_id"), "__row").groupBy("whole").agg(F.min("doc_id").alias("least"))
