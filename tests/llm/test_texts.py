@@ -46,6 +46,17 @@ def test_encoding_restores_every_text_and_scores_best(documents, tokenizers):
     assert coder.encode(text) == whole and coder.decode(whole) == text
 
 
+def test_words_are_searched_once(tokenizers, monkeypatch):
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        coder = pieces.Pieces(f.read())
+    search, words = coder._search, []
+    monkeypatch.setattr(coder, "_search", lambda window, *rest: words.append(window) or search(window, *rest))
+    text = "unbelievable streams of streams"
+    first = coder.encode_to_array(text)
+    assert first.dtype == np.int32 and coder.encode_to_array(text).tolist() == first.tolist() == coder.encode(text)
+    assert len(words) == 3 and coder.decode(first.tolist()) == text
+
+
 def test_long_words_are_encoded_in_a_short_window(tokenizers, monkeypatch):
     with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
         coder = pieces.Pieces(f.read())

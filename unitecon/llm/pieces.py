@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 PART = 256
 REMEMBERED = 500_000
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
 
 class Pieces:
@@ -47,28 +49,35 @@ class Pieces:
         self.value = {i: b for b, i in self.byte.items()}
         self.longest = max(map(len, self.score))
         self.unknown = min(s for s, _ in self.score.values()) - UNKNOWN_PENALTY
-        # Every piece, and every beginning of one with no score: a search that meets
-        # neither can stop.
-        self.tree = {p[:k]: (-inf, -1) for p in self.score for k in range(1, len(p))} | self.score
+        # A search goes from character to character: each leads to the next ones, the score
+        # of the piece that ends there (or -inf) and its id.
+        following: dict[str, dict] = {"": {}}
+        for piece in sorted(self.score):
+            for k in range(1, len(piece) + 1):
+                if piece[:k] not in following:
+                    following[piece[:k]] = {}
+                    following[piece[: k - 1]][piece[k - 1]] = (following[piece[:k]], *self.score.get(piece[:k], (-inf, -1)))
+        self.first = following[""]
         # Usually no piece has a space after another character.  Then every word
         # start is a boundary of all paths, and words can be remembered.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.score)
-        self.known: dict[str, list[int]] = {}
+        self.bytes_of = {i: p.replace(SPACE, " ").encode() for i, p in self.piece.items()} | {i: bytes([b]) for i, b in self.value.items()}
+        self.words = _Words(self)
 
     def _search(self, window: str, at: int, until: int, best: list[float], back: list[tuple[int, int]]) -> None:
         """Extend the best paths by every piece that starts from ``at`` up to ``until``."""
-        get, size = self.tree.get, len(window)
+        first, unknown, longest = self.first, self.unknown, self.longest
         for start in range(at, until):
-            sofar = best[start]
-            for end in range(start + 1, size + 1):
-                found = get(window[start:end])
-                if not found:
+            sofar, after, end = best[start], first, start
+            for character in window[start : start + longest]:
+                if character not in after:
                     break
-                total = sofar + found[0]
-                if total > best[end]:
-                    best[end], back[end] = total, (start, found[1])
-            if sofar + self.unknown > best[start + 1]:
-                best[start + 1], back[start + 1] = sofar + self.unknown, (start, -1)
+                after, score, piece = after[character]
+                end += 1
+                if sofar + score > best[end]:
+                    best[end], back[end] = sofar + score, (start, piece)
+            if sofar + unknown > best[start + 1]:
+                best[start + 1], back[start + 1] = sofar + unknown, (start, -1)
 
     def stream(self, parts: Iterable[str]) -> Iterator[list[int]]:
         """Ids of a text that comes in parts, in runs that are final when they come."""
@@ -121,39 +130,45 @@ class Pieces:
         parts = (text[k : min(k + PART, end)] for k in range(start, end, PART))
         return [i for run in self.stream(parts) for i in run]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; an empty text has none."""
+    def _word(self, word: str) -> list[int]:
+        """Ids of a word, searched whole unless it is longer than a part of a stream."""
+        size = len(word)
+        if size > PART:
+            return self._streamed(word, 0, size)
+        back = [(0, 0)] * (size + 1)
+        self._search(word, 0, size, [0.0] + [-inf] * size, back)
+        return self._path(word, back, size)
+
+    def encode_to_array(self, text: str) -> np.ndarray:
+        """Ids of a text as 32-bit numbers; an empty text has none."""
         if not text:
-            return []
+            return np.zeros(0, "<i4")
         text = SPACE + text.replace(" ", SPACE)
         if not self.by_word:
-            return self._streamed(text, 0, len(text))
-        out: list[int] = []
-        for found in re.finditer(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text):
-            start, end = found.span()
-            if end - start > PART:
-                out += self._streamed(text, start, end)
-                continue
-            word = found.group()
-            ids = self.known.get(word)
-            if ids is None:
-                size = len(word)
-                back = [(0, 0)] * (size + 1)
-                self._search(word, 0, size, [0.0] + [-inf] * size, back)
-                ids = self._path(word, back, size)
-                if len(word) <= 40:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = ids
-            out += ids
-        return out
+            return np.array(self._streamed(text, 0, len(text)), "<i4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, WORD(text))), "<i4")
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_to_array(text).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that gives these ids."""
-        parts: list[bytes] = []
-        for i in ids:
-            parts.append(bytes([self.value[i]]) if i in self.value else self.piece[i].encode())
-        return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+class _Words(dict):
+    """Ids of each word, as the bytes of 32-bit numbers; short words are remembered."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.pieces._word(word), "<i4").tobytes()
+        if len(word) <= 40:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -176,9 +191,10 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for a, b in slices(batch["text"]):
                 texts = [t or "" for t in batch["text"][a:b].to_pylist()]
-                ids = [pieces.encode(t) for t in texts]
-                same = [pieces.decode(i) == t for i, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(ids, pa.list_(pa.int32())), pa.array(same)], ["doc_id", "ids", "restored"])
+                ids = [pieces.encode_to_array(t) for t in texts]
+                same = [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], lists, pa.array(same)], ["doc_id", "ids", "restored"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, restored boolean")
 
