@@ -5,9 +5,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from unitecon.llm import linear, neighbours, packing, pieces, quality, rules, toxicity, warc
 
 
@@ -102,6 +104,20 @@ def test_packing_holds_every_piece_once(documents, tokenizers):
     assert sum(r.length for r in found) == expected
 
 
+def test_stages_get_large_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes], "rows": [batch.num_rows]})
+
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, _: docs.mapInArrow(sizes, "size long, rows long"))])
+    before = {name: spark.conf.get(name) for name in corpus_pipeline.SETTINGS}
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.rows for r in found) == 3000 and max(r.size for r in found) < 8 << 20
+    assert before == {name: spark.conf.get(name) for name in corpus_pipeline.SETTINGS}
+
+
 def test_a_quoted_special_token_has_its_single_id(spark, tokenizers):
     from tokenizers import Tokenizer
 
