@@ -39,8 +39,8 @@ SPARE = 2  # tokens that a sequence of the linear program may leave empty
 # A combination of lengths {length: how many}, and for how many sequences it is used.
 Plan = list[tuple[dict[int, int], int]]
 
-# How the tokenizer splits text before it merges bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the tokenizer splits text before it merges bytes, written so that no match is tried twice.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
@@ -83,17 +83,17 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
         coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         tokenizer = None
 
-        def ids_of(text: str) -> list[int]:
+        def ids_of(text: str) -> np.ndarray | list[int]:
             nonlocal tokenizer
             if not any(token in text for token in added):
-                return coder.encode_ordinary(text)
+                return coder.encode_to_numpy(text, disallowed_special=())
             tokenizer = tokenizer or Tokenizer.from_str(definition.value)
             return tokenizer.encode(text, add_special_tokens=False).ids
 
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [])
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*ids_of(text.as_py() or ""), SEPARATOR], "<u4")
+                ids = np.append(ids_of(text.as_py() or ""), SEPARATOR).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity)
