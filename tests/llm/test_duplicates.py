@@ -47,6 +47,28 @@ def test_near_duplicate_groups_match_all_pairs(documents):
     assert near_duplicates.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_edited_copies_of_a_text_are_not_all_paired(spark, tmp_path, monkeypatch):
+    """Copies with up to four changed words each are alike only by way of the least edited ones."""
+    rng, text, texts = random.Random(8), [f"w{k}" for k in range(150)], []
+    for copy in range(150):
+        words = list(text)
+        for at in rng.sample(range(5, 145), min(copy, 4)):
+            words[at] = f"new{copy}x{at}"
+        texts.append((copy, " ".join(words)))
+    path = str(tmp_path / "copies")
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(path)
+    made, plausible = [], near_duplicates._plausible
+
+    def counted(sketches, pairs):
+        made.append(pairs.count())
+        return plausible(sketches, pairs)
+
+    monkeypatch.setattr(near_duplicates, "_plausible", counted)
+    found = near_duplicates.near_duplicate_groups(spark.read.parquet(path)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(made) < 3 * len(texts)
+
+
 def test_sketches_never_overstate_how_far_sets_are_apart():
     rng = np.random.default_rng(5)
     for size in (1, 3, 40, 900):

@@ -9,9 +9,10 @@ in the corpus, so a passage that many documents quote rarely reaches a prefix.
 
 * Documents with equal sets are one member.  Members with equal prefixes and sizes
   are one group, and only groups are posted under their prefix shingles.
-* Every list of postings has one pseudo-random leader, and each member is compared with
-  the leader it shares most shingles with.  This connects most copies of a group with
-  one comparison per member.
+* Every list of postings has one leader: the member with the fewest rarer shingles before
+  the shared one, which among edited copies of a text is the least edited.  Each member
+  is compared with the leader it shares most shingles with.  This connects most copies
+  of a group with one comparison per member.
 * Then members that share a prefix shingle but are not yet connected are paired, and
   their sketches compared.  Texts are compared for the first partner of each member,
   and after that only for pairs that are still unconnected.
@@ -38,7 +39,6 @@ from unitecon.sources.tables import table_path
 WORDS = 5
 PERCENT = 75
 BUCKETS = 1 << 16
-ROUNDS = 1
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -216,13 +216,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     inner = grouped.where("m <> g").select(F.col("g").alias("u"), F.col("m").alias("v"))
     labels = _merged(None, _verified(store, _plausible(sketches, inner)))
-    for turn in range(ROUNDS):
-        x = _labelled(listed, labels)
-        leader = x.groupBy("shingle").agg(F.min_by(F.struct("m", "n", "i", "label"), F.xxhash64("m", F.lit(turn))).alias("y"))
-        met = x.alias("x").join(stored(leader, "near-duplicates"), "shingle").where(_may_link("x", "y"))
-        met = met.groupBy("x.m", F.col("y.m").alias("u")).agg(F.count("*").alias("shared"))
-        best = met.groupBy("m").agg(F.max_by("u", F.struct("shared", "u")).alias("u"))
-        labels = _merged(labels, _verified(store, _plausible(sketches, best.select("u", F.col("m").alias("v")))))
+    x = _labelled(listed, labels)
+    leader = x.groupBy("shingle").agg(F.min_by(F.struct("m", "n", "i", "label"), F.struct("i", F.xxhash64("m"))).alias("y"))
+    met = x.alias("x").join(stored(leader, "near-duplicates"), "shingle").where(_may_link("x", "y"))
+    met = met.groupBy("x.m", F.col("y.m").alias("u")).agg(F.count("*").alias("shared"))
+    best = met.groupBy("m").agg(F.max_by("u", F.struct("shared", "u")).alias("u"))
+    labels = _merged(labels, _verified(store, _plausible(sketches, best.select("u", F.col("m").alias("v")))))
 
     # Everything else that shares a prefix shingle and is not connected yet.
     x = _labelled(listed, labels)
