@@ -2,6 +2,7 @@
 
 import io
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -190,3 +191,15 @@ def test_of_many_equal_vectors_the_smallest_ids_are_nearest(spark, tmp_path):
         score[ids == query_id] = -np.inf
         hits += len(set(near) & set(ids[np.lexsort((ids, -score))[:20]].tolist()))
     assert asked and hits >= 0.9 * 20 * len(found)
+
+
+def test_fitting_makes_no_second_copy_of_the_rows():
+    i, x = np.arange(5000, dtype=np.int32), np.ones(5000, np.float32)
+    tracemalloc.start()
+    try:
+        weights = linear.fit_rows(((i, x, k % 2) for k in range(2000)), linear.Ftrl(epochs=1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(weights) == (1 << linear.BITS) + 1
+    assert peak < 120e6  # 2,000 copies would take 160 MB

@@ -25,6 +25,7 @@ from unitecon.llm.words import slices
 from unitecon.sources.tables import table_path
 
 BITS = 20
+SLICE = 1 << 18  # bytes of text a task turns into features at a time
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def fit_rows(rows: Iterator[tuple[np.ndarray, np.ndarray, int]], settings: Ftrl)
     """Weights (the last entry is the bias) after ``epochs`` passes over the rows."""
     size = (1 << BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
-    examples = [(np.append(i, size - 1), np.append(x, 1.0), y) for i, x, y in rows]
+    examples = list(rows)
     threshold = settings.l1 * len(examples) ** 0.5
 
     def weight(i: np.ndarray) -> np.ndarray:
@@ -80,6 +81,8 @@ def fit_rows(rows: Iterator[tuple[np.ndarray, np.ndarray, int]], settings: Ftrl)
     for _ in range(settings.epochs):
         for k in order.permutation(len(examples)):
             i, x, y = examples[k]
+            # The bias joins one row at a time: the rows as they come take a third of the memory.
+            i, x = np.append(i, size - 1), np.append(x, 1.0)
             w = weight(i)
             g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - y) * x
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / settings.alpha * w
@@ -112,7 +115,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, usable: Column, fea
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], SLICE):
                 part = batch.slice(a, b - a)
                 row, feature, value = features.rows(part["text"])
                 cut = np.searchsorted(row, np.arange(b - a + 1))
@@ -149,7 +152,7 @@ def score(documents: DataFrame, weights: np.ndarray, features: Features, keep: l
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], SLICE):
                 part = batch.slice(a, b - a)
                 row, feature, value = features.rows(part["text"], w[:-1] != 0)
                 total = np.bincount(row, w[feature] * value, b - a) + w[-1]
