@@ -147,6 +147,14 @@ def test_repeated_lines_match_all_pairs(spark, tmp_path):
     assert found == expected
 
 
+def test_rows_without_a_match_go_before_a_join(spark):
+    rows, wanted = spark.range(200_000).withColumnRenamed("id", "key"), spark.range(0, 400_000, 100).withColumnRenamed("id", "key")
+    found = lines._likely(rows, wanted, "key")
+    assert found.columns == rows.columns
+    assert found.join(wanted, "key").count() == 2000
+    assert found.count() < 2500
+
+
 def test_odd_rows_keep_their_columns(documents):
     assert lines.drop_repeated_lines(documents).columns == documents.columns
     assert lines.drop_repeated_lines(documents).count() == documents.count()

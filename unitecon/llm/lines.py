@@ -10,7 +10,8 @@ earliest line of a key settles all others, and no pairs are formed.
 
 Keys are only made for lines that can have a neighbour.  One edit leaves the first or
 the last half of a line alone, so lines that share neither half with another drop out.
-Equal lines are one line from the start, which keeps boilerplate cheap.
+Equal lines are one line from the start, which keeps boilerplate cheap.  Most keys are
+unique: a small bitmap of the shared ones drops the others before a join moves them.
 
 Words stand between single spaces or tabs, so a doubled space is one more, empty word.
 A line of fewer than ``NEAR`` words, where one word is much of what it says, is dropped
@@ -26,6 +27,7 @@ from unitecon.llm.storage import numbered, stored
 from unitecon.sources.tables import table_path
 
 NEAR = 4
+BITMAP = 18  # a bitmap has at most 2 ** BITMAP numbers of 64 bits, whatever the corpus size
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -60,13 +62,26 @@ def _one_edit(a: str, b: str) -> Column:
     return F.expr(f"abs(size({a}) - size({b})) <= 1 AND {rest.format(a, b, same)} = {rest.format(b, a, same)}")
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and few others.
+
+    The hashed keys of ``wanted`` are broadcast as a bitmap, so that a join with it need not
+    shuffle the rows without a match.
+    """
+    word, bit = F.expr(f"shiftrightunsigned(xxhash64({key}), {64 - BITMAP})"), F.expr(f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))")
+    bitmap = wanted.select(word.alias("__word"), bit.alias("__bit")).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    marked = rows.withColumns({"__word": word, "__bit": bit}).join(F.broadcast(bitmap), "__word")
+    return marked.where("__bits & __bit <> 0").select(*rows.columns)
+
+
 def _near(documents: DataFrame, kinds: DataFrame) -> DataFrame:
     """(a, b): lines that differ by one word from an earlier one."""
     halves = kinds.where(f"n >= {NEAR}").select("at", F.posexplode("halves").alias("side", "half"))
     # Without a line that has the key as the shorter one, those that share it are no pair.
     shared = stored(halves.groupBy("half").agg(F.count("*").alias("n"), F.min("side").alias("side")).where("n > 1 AND side < 2").select("half"), "lines")
-    open_ = halves.join(shared, "half").select("at").distinct().groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
-    texts = documents.join(open_, "__row")
+    open_ = _likely(halves, shared, "half").join(shared, "half").groupBy("at.__row").agg(F.collect_set("at.k").alias("__open"))
+    open_ = stored(open_, "lines")
+    texts = _likely(documents, open_, "__row").join(open_, "__row")
     lines = stored(_lines(texts.select("doc_id", "__row", _only("text", "__open").alias("text"))).where("line <> ''").withColumn("words", _words("line")).drop("line"), "lines")
 
     # Running identifiers of what stands before each word and from it to the end.
@@ -79,7 +94,7 @@ def _near(documents: DataFrame, kinds: DataFrame) -> DataFrame:
     last = F.expr("CASE WHEN i = n - 1 THEN xxhash64(n, n, left, 0L) END")
     keys = stored(word.select("at", F.explode(F.array_compact(F.array(without, gap, last))).alias("key")), "lines")
     first = stored(keys.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"), "lines")
-    pairs = keys.join(first, "key").where("first < at").groupBy("at").agg(F.min("first").alias("first"))
+    pairs = _likely(keys, first, "key").join(first, "key").where("first < at").groupBy("at").agg(F.min("first").alias("first"))
     a, b = lines.select("at", F.col("words").alias("a")), lines.select(F.col("at").alias("first"), F.col("words").alias("b"))
     return pairs.join(a, "at").join(b, "first").where(_one_edit("a", "b")).select("at")
 
@@ -101,7 +116,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rows = stored(lines.select("at", *same, "n", _halves().alias("halves")), "lines")
     kinds = stored(rows.groupBy("h", "h2").agg(F.min(F.struct("at", "n", "halves")).alias("one"), F.count("*").alias("times")), "lines")
     again = stored(kinds.where("times > 1").select("h", "h2", F.col("one.at").alias("first")), "lines")
-    equal = rows.join(again, ["h", "h2"]).where("at <> first").select("at")
+    equal = _likely(rows, again, "h").join(again, ["h", "h2"]).where("at <> first").select("at")
     # A line near an earlier one goes with all its copies, which `equal` holds already.
     gone = equal.unionByName(_near(documents, kinds.select("one.*")))
     return gone.groupBy("at.__row").agg(F.sort_array(F.collect_set("at.k")).alias("dropped"))
