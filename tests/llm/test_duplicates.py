@@ -26,6 +26,12 @@ def test_repeated_passages_match_brute_force(documents):
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_passages_are_cut_in_one_python_step(documents):
+    """Each further step in a task would hold another Python process in memory."""
+    plan = repeats.texts_without_repeats(documents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def _set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
