@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,16 @@ def test_passages_are_cut_in_one_python_step(documents):
     assert plan.count("MapInArrow") == 1
 
 
+def test_searching_a_slice_for_passages_takes_little_memory():
+    """Every core of an executor has a Python worker that holds one slice."""
+    body = np.random.default_rng(1).integers(97, 123, repeats.SLICE, dtype=np.uint8)
+    tracemalloc.start()
+    repeats.runs(body, np.array([0, len(body)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def _set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -75,6 +86,19 @@ def test_edited_copies_of_a_text_are_not_all_paired(spark, tmp_path, monkeypatch
     assert sum(made) < 3 * len(texts)
 
 
+def test_postings_meet_the_groups_found_so_far_only_once(documents, monkeypatch):
+    """The postings are the largest table of the search, and that join moves all of them."""
+    joined, labelled = [], near_duplicates._labelled
+
+    def counted(rows, labels):
+        joined.append("shingle" in rows.columns)
+        return labelled(rows, labels)
+
+    monkeypatch.setattr(near_duplicates, "_labelled", counted)
+    near_duplicates.near_duplicate_groups(documents)
+    assert sum(joined) == 1
+
+
 def test_sketches_never_overstate_how_far_sets_are_apart():
     rng = np.random.default_rng(5)
     for size in (1, 3, 40, 900):

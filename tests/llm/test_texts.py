@@ -105,6 +105,22 @@ def test_packing_holds_every_piece_once(documents, tokenizers):
     assert sum(r.length for r in found) == expected
 
 
+@pytest.mark.parametrize("parts", [packing.PARTS, 0])
+def test_packing_numbers_pieces_without_moving_them(spark, monkeypatch, parts):
+    """Pieces of few lengths in several parts; without the broadcast, rows meet the counts of their part by a shuffle."""
+    monkeypatch.setattr(packing, "PARTS", parts)
+    pieces_ = spark.range(0, 3000, 1, 7).select("id", (F.col("id") * 7919 % 13 + 20).alias("length"), F.lit(b"ids").alias("ids"))
+    packed = packing.pack(pieces_, 64)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    if parts:
+        assert "Exchange" not in plan[: plan.index("FileScan")]
+    room, found = {}, sorted(packed.collect(), key=lambda r: (r.sequence_id, r.offset))
+    for r in found:
+        assert r.offset == room.get(r.sequence_id, 0)
+        room[r.sequence_id] = r.offset + r.length
+    assert max(room.values()) <= 64 and sorted(r.id for r in found) == list(range(3000))
+
+
 def test_stages_get_large_texts_in_small_batches(spark, tmp_path, monkeypatch):
     def sizes(batches):
         for batch in batches:

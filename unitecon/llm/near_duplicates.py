@@ -216,12 +216,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     inner = grouped.where("m <> g").select(F.col("g").alias("u"), F.col("m").alias("v"))
     labels = _merged(None, _verified(store, _plausible(sketches, inner)))
-    x = _labelled(listed, labels)
+    x = listed.withColumn("label", F.col("m"))
     leader = x.groupBy("shingle").agg(F.min_by(F.struct("m", "n", "i", "label"), F.struct("i", F.xxhash64("m"))).alias("y"))
     met = x.alias("x").join(stored(leader, "near-duplicates"), "shingle").where(_may_link("x", "y"))
     met = met.groupBy("x.m", F.col("y.m").alias("u")).agg(F.count("*").alias("shared"))
     best = met.groupBy("m").agg(F.max_by("u", F.struct("shared", "u")).alias("u"))
-    labels = _merged(labels, _verified(store, _plausible(sketches, best.select("u", F.col("m").alias("v")))))
+    best = _unconnected(best.select("u", F.col("m").alias("v")), labels)
+    labels = _merged(labels, _verified(store, _plausible(sketches, best)))
 
     # Everything else that shares a prefix shingle and is not connected yet.
     x = _labelled(listed, labels)

@@ -12,7 +12,8 @@ corpus size) and then carried out on the pieces in parallel:
 2. Best-fit takes what no full combination covers any more, handling equal lengths and
    equal sequences in groups.
 3. Every piece is numbered among those of its length, and its number leads to its
-   sequence and offset.
+   sequence and offset.  Pieces are stored by length, so counts for each stored part
+   give the numbers, and the token ids stay where they are.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from unitecon.llm.words import slices
 from unitecon.sources.tables import table_path
 from unitecon.sources.workspace import new_work_dir
 
@@ -35,6 +37,7 @@ ROUNDS = 400
 STEP = 0.5  # of what is left of a length, how much one round may place
 RATE = 0.02  # how fast the weight of a lagging length grows
 SPARE = 2  # tokens that a sequence of the linear program may leave empty
+PARTS = 1 << 13  # for so many stored parts the counts are broadcast (16 bytes for each length of a part)
 
 # A combination of lengths {length: how many}, and for how many sequences it is used.
 Plan = list[tuple[dict[int, int], int]]
@@ -90,7 +93,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
             tokenizer = tokenizer or Tokenizer.from_str(definition.value)
             return tokenizer.encode(text, add_special_tokens=False).ids
 
-        for batch in batches:
+        for batch in (b.slice(i, j - i) for b in batches for i, j in slices(b["text"])):
             out: tuple[list, ...] = ([], [], [], [])
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.append(ids_of(text.as_py() or ""), SEPARATOR).astype("<u4")
@@ -219,27 +222,27 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``capacity``; columns of these names are replaced.
 
     The rows are stored once, since the histogram and the result both read them.
-    Numbers within a length come from counts per stored part, so that a length which
-    many pieces share is numbered in parallel.
+    Each part is sorted by length first: what its row numbers lack to be numbers within
+    a length is then the same for all rows of that part and length.
     """
     spark = pieces.sparkSession
     folder = new_work_dir(spark, "packing")
     keep = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    numbered = pieces.select(*keep, F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__row"))
-    numbered.write.parquet(folder)
+    numbered = pieces.select(*keep).sortWithinPartitions("length")
+    numbered.select(*keep, F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__row")).write.option("compression", "zstd").parquet(folder)
     stored = spark.read.parquet(folder)
 
-    per_part = stored.groupBy("length", "__part").agg(F.count("*").alias("n"))
+    per_part = stored.groupBy("length", "__part").agg(F.count("*").alias("n"), F.min("__row").alias("first"))
     histogram = per_part.groupBy("length").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(capacity + 1, np.int64)
     counts[histogram["length"].to_numpy(int)] = histogram["n"]
     where = spark.sparkContext.broadcast(slots(solve(counts)))
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("__part")) - F.col("n")
-    starts = per_part.select("length", "__part", before.alias("__before"))
-    place = F.row_number().over(Window.partitionBy("length", "__part").orderBy("__row")) - 1
-    ranked = stored.withColumn("__place", place).join(starts, ["length", "__part"])
-    ranked = ranked.select(*keep, (F.col("__before") + F.col("__place")).alias("__number"))
+    shifts = per_part.select("__part", F.struct("length", before - F.col("first")).alias("shift"))
+    shifts = shifts.groupBy("__part").agg(F.map_from_entries(F.collect_list("shift")).alias("__shifts"))
+    ranked = stored.join(F.broadcast(shifts) if len(stored.inputFiles()) <= PARTS else shifts, "__part")
+    ranked = ranked.select(*keep, (F.col("__row") + F.element_at("__shifts", F.col("length"))).alias("__number"))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = where.value
