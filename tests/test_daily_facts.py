@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.tables import action, payment, ts, user, write_tables
 from unitecon import jobs
 from unitecon.plans import daily_facts
+from unitecon.sources.workspace import materialize
 
 
 def _rows(df):
@@ -85,6 +86,40 @@ def test_a_date_range_reads_only_its_days(spark, root, tmp_path):
     assert all("day=2024-03-0" in f for f in week.inputFiles()) or "PartitionFilters: [isnotnull(day" in week._jdf.queryExecution().toString()
 
 
+def test_a_first_load_moves_each_fact_once(spark, root, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(daily_facts, "materialize", noted)
+    jobs.daily_source_facts(spark, os.path.join(root, "sf0.001"))
+    # One shuffle for each table removes its copies, and nothing loaded means nothing to compare.
+    assert plans[0].count("Exchange hashpartitioning") == 3
+    assert not any("Join" in p for p in plans)
+
+
+def test_repeated_ids_and_missing_values(spark, tmp_path):
+    table = str(tmp_path / "facts")
+    rows = {
+        "user_sources": [user(1, None, "01-05"), user(1, None, "01-06"), user(1, "ads", "01-06")],
+        # The same action at two times of one day is one action; on another day it is another.
+        "paid_actions": [action(1, 1, ts("01-05", "08:00"), "text", None, None), action(1, 1, ts("01-05", "09:00"), "text", None, None),
+                         action(1, 1, ts("01-07"), "text", None, 0.5), action(2, 1, ts("01-07"), "text", None, 0.5)],
+        "income_ledger": [payment(1, 1, None, "Text", None, None, ts("01-07"))] * 2,
+        "ad_campaigns": [_spend(1, "ads", 7, None)] * 2,
+    }
+    jan = lambda d: dt.date(2024, 1, d)
+    expected = [
+        ("ads", jan(5), 0, 1, 0.0, 0, 0.0, 0.0), ("ads", jan(6), 1, 0, 0.0, 0, 0.0, 0.0), ("ads", jan(7), 0, 2, 1.0, 1, 0.0, 0.0),
+        ("unknown", jan(5), 1, 1, 0.0, 0, 0.0, 0.0), ("unknown", jan(7), 0, 2, 1.0, 1, 0.0, 0.0),
+    ]
+    assert _rows(jobs.daily_source_facts(spark, write_tables(spark, rows), table)) == expected
+    files = _files(table)
+    assert _rows(jobs.daily_source_facts(spark, write_tables(spark, rows), table)) == expected and _files(table) == files
+
+
 def test_no_rows_and_a_source_named_total(spark):
     assert jobs.daily_source_facts(spark, write_tables(spark, {})).count() == 0
     with pytest.raises(Exception, match="subtotal label"):

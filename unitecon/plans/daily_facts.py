daily_source_facts: remove copies in one shuffle, compare only with days already loaded

Symptom: A load of the daily table shuffled 324 MB for 0.09 GB of input, several times what it read.
Evidence: Every fact moved once to drop copies in its table, again to drop copies over all kinds, and again for a comparison with an empty table.
Fix: Copies are dropped per kind, which Spark merges with the tables' own step; days without stored entries skip the comparison, and known users are compared in the grouping that merges them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 732 s, shuffle 3.56 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2828 -> 2400 s, shuffle 22.36 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 800 -> 710 s, shuffle 3.41 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -38,13 +38,18 @@ COLUMNS = ["source", "day", "new_users", "actions", "api_cost_usd", "payments",
 
 
 def entries(actions: DataFrame, usd: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """What the figures need of every action, payment and advertising entry."""
+    """What the figures need of every action, payment and advertising entry, each once.
+
+    Copies are removed kind by kind: Spark merges that with the removal of copies in the
+    tables below into one shuffle, which it cannot do across the union.
+    """
 
     def part(df: DataFrame, kind: str, key: str, day: str, amount: str, user: str = "NULL", campaign: str = "NULL") -> DataFrame:
-        return df.selectExpr(
-            f"trunc(to_date({day}), 'month') AS month", f"to_date({day}) AS day", f"'{kind}' AS kind", f"{key} AS id", f"CAST({user} AS BIGINT) AS user_id",
+        once = df.selectExpr(
+            f"to_date({day}) AS day", f"{key} AS id", f"CAST({user} AS BIGINT) AS user_id",
             f"CAST({campaign} AS STRING) AS campaign", f"CAST({amount} AS {MONEY}) AS amount",
-        )
+        ).distinct()
+        return once.selectExpr("trunc(day, 'month') AS month", "day", f"'{kind}' AS kind", "id", "user_id", "campaign", "amount")
 
     return (
         part(actions, "action", "action_id", "datetime", "cost", user="user_id")
@@ -90,20 +95,22 @@ def figures(facts: DataFrame, pairs: DataFrame) -> DataFrame:
 def load(spark: SparkSession, facts: DataFrame, pairs: DataFrame, root: str) -> bool:
     """Bring the table below ``root`` up to date with more entries and pairs.
 
-    They may repeat, or come later than, what is already loaded.  Returns whether any
-    day changed; if none did, nothing is written.  Run one load of a table at a time.
+    ``facts`` holds each entry once.  Entries and pairs may repeat, or come later than,
+    what is already loaded.  Returns whether any day changed; if none did, nothing is
+    written.  Run one load of a table at a time.
     """
     kept = _stored(spark, f"{root}/entries", ENTRY)
     old = read_snapshot(spark, f"{root}/pairs") if committed_versions(spark, f"{root}/pairs") else spark.createDataFrame([], PAIR)
-    arrived = materialize(facts.select(*kept.columns).distinct())
+    arrived = materialize(facts.select(*kept.columns))
     same_days = kept.where(_within(_days(arrived)))
-    new = materialize(arrived.join(same_days.select("day", "kind", "id"), ["day", "kind", "id"], "left_anti"))
+    # Days loaded for the first time have nothing to compare with.
+    new = arrived if same_days.isEmpty() else materialize(
+        arrived.join(same_days.select("day", "kind", "id"), ["day", "kind", "id"], "left_anti"))
 
     columns = ["user_id", "source", "first_seen"]
-    merged = materialize(old.unionByName(pairs.select(*columns)).groupBy("user_id", "source").agg(F.min("first_seen").alias("first_seen")))
-    before = old.select("user_id", "source", F.col("first_seen").alias("was"))
-    changed = merged.join(before, ["user_id", "source"], "left").where("was IS NULL OR first_seen < was")
-    changed = materialize(changed)
+    seen = old.select(*columns, F.col("first_seen").alias("was")).unionByName(pairs.select(*columns), allowMissingColumns=True)
+    merged = materialize(seen.groupBy("user_id", "source").agg(F.min("first_seen").alias("first_seen"), F.min("was").alias("was")))
+    changed = merged.where("was IS NULL OR first_seen < was")
     # Facts that were loaded before their user or campaign was known under a source.
     late = changed.where("was IS NULL")
     waiting = kept.join(late.select("user_id").distinct(), "user_id", "left_semi").select("day")
@@ -120,7 +127,7 @@ def load(spark: SparkSession, facts: DataFrame, pairs: DataFrame, root: str) ->
     now.repartition(min(len(touched), WRITERS), "day").write.partitionBy("day").mode("append").parquet(f"{root}/days")
     new.repartition("month", F.pmod("id", F.lit(WRITERS))).write.partitionBy("month").mode("append").parquet(f"{root}/entries")
     if not changed.isEmpty():
-        write_snapshot(merged, f"{root}/pairs")
+        write_snapshot(merged.select(*columns), f"{root}/pairs")
     return True
 
 
