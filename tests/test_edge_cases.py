@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from tests.tables import payment, user, write_tables
+from tests.tables import action, payment, ts, user, write_tables
 from tests.test_golden import golden_tables
 from unitecon import jobs
 from unitecon.sources.schemas import SchemaDriftError
@@ -80,3 +80,19 @@ def test_schema_drift_fails(spark):
     spark.createDataFrame([("1", "x")], drifted).write.mode("overwrite").parquet(f"{folder}/ad_campaigns.parquet")
     with pytest.raises(SchemaDriftError):
         jobs.scan_tables(spark, folder)
+
+
+def test_report_from_data_with_copies_and_missing_values(spark):
+    folder = write_tables(spark, {
+        "user_sources": [user(1, "ads"), user(2, None), user(3, "quiet")],
+        "paid_actions": [action(1, 1, ts("01-02"), "text", None, 0.5)] * 2 + [
+            action(2, 1, ts("01-02"), "other", None, None), action(3, 2, ts("01-03"), "text", None, 0.25),
+            action(4, 9, ts("01-03"), "text", None, 9.0)],
+        "income_ledger": [payment(1, 1, "package", "Text", 100.0, "RUB")] * 2 + [payment(2, 9, None, "Text", 100.0, "RUB")],
+    })
+    shown = ["incoming_type", "total_income_usd", "payment_operations", "total_spent_api", "paid_operations_count", "profit_margin"]
+    found = jobs.lifetime_value_from_data(spark, folder).select(shown).collect()
+    assert [tuple(r) for r in found] == [
+        ("total", 1.0, 1, 0.75, 3, 0.25), ("ads", 1.0, 1, 0.5, 2, 0.5), ("quiet", 0.0, 0, 0.0, 0, 0.0), ("unknown", 0.0, 0, 0.25, 1, 0.0),
+    ]
+    assert jobs.lifetime_value_from_data(spark, write_tables(spark, {})).count() == 0

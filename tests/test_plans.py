@@ -3,6 +3,7 @@
 import os
 
 from unitecon import jobs
+from unitecon.sources.snapshot import write_snapshot
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -30,3 +31,16 @@ def test_filters_and_columns_reach_the_scan(spark, root):
     assert "PushedFilters: [IsNotNull(withdrawal_type), EqualTo(withdrawal_type,subscription)" in plan
     scan = [line for line in plan.splitlines() if "paid_actions" in line and "ReadSchema" in line][0]
     assert "model" not in scan and "tokens_in" not in scan
+
+
+def test_report_from_data_reduces_actions_and_payments_once(spark, root, monkeypatch):
+    plans = {}
+
+    def noted(df, folder, *args, **options):
+        plans[os.path.basename(folder)] = _plan(df)
+        return write_snapshot(df, folder, *args, **options)
+
+    monkeypatch.setattr(jobs, "write_snapshot", noted)
+    jobs.lifetime_value_from_data(spark, os.path.join(root, "sf0.001"))
+    for name in ["profit_margin", "report"]:
+        assert "paid_actions" not in plans[name] and "income_ledger" not in plans[name], name

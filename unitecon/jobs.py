lifetime_value_from_data: reduce actions and payments to figures per source once

Symptom: The report from data shuffled 295 MB for 0.10 GB of input.
Evidence: The margin lookup and the report each removed copies of all actions and payments and summed them per user, which moved 53 MB of actions twice.
Fix: Revenue and serving cost per source, a row for each source, are computed once and read by both; the two tables written and the report stay the same.
Effect: at 1 GB of input CPU 793 -> 664 s, shuffle 3.09 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.78 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2871 -> 1961 s, shuffle 19.88 -> 14.84 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.68 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 781 -> 692 s, shuffle 3.01 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.77 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -401,6 +401,10 @@ def lifetime_value_from_data(spark: SparkSession, data_dir: str, output_dir: str
     from the data; writes the four derived lookups and the report."""
     out = output_dir or new_work_dir(spark, "lifetime_value_from_data")
     i = Inputs(spark, data_dir, settings, shared=True)
+    # The margin and the report both read these, a row per source each: actions and payments
+    # are reduced to them once, with the cost columns that the report shows.
+    i.revenue = materialize(i.revenue)
+    i.costs = materialize(i.costs.select("source", *[c for c in rep.COSTS if c in rep.REPORT]))
     derived = {
         "cac": i.derived_cac,
         "profit_margin": i.derived_margin,

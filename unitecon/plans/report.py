@@ -108,7 +108,8 @@ def source_metrics(
     lookup: DataFrame,
     free_quota: DataFrame | None = None,
 ) -> DataFrame:
-    """One wide row per users-by-source row; NULL where a table has no row."""
+    """One wide row per users-by-source row; NULL where a table has no row, or lacks a
+    cost or quota column that the caller does not show."""
     wide = users.join(revenue, "source", "left").join(costs, "source", "left").join(
         acquisition, "source", "left"
     )
@@ -117,8 +118,9 @@ def source_metrics(
     wide = wide.join(lookup.select("source", *ASSUMPTIONS), "source", "left")
     columns = wide.columns
     return wide.selectExpr(
-        "source", "user_tot_number", *REVENUE, *COSTS, "total_spent_acquisition_corrected",
-        *[_or_null(columns, c) for c in RATIOS], *ASSUMPTIONS,
+        "source", "user_tot_number", *REVENUE,
+        *[_or_null(columns, c, "bigint" if c in _LONGS else "double") for c in COSTS],
+        "total_spent_acquisition_corrected", *[_or_null(columns, c) for c in RATIOS], *ASSUMPTIONS,
     )
 
 
