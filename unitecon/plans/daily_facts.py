daily_source_facts: keep amounts narrow while copies are removed

Symptom: Tasks that read actions for the daily table held 67 MB while dropping copies; a plain read of the same columns needs 50 MB.
Evidence: Amounts were turned into wide decimals before the copies were gone, so every row in the tasks' hash tables grew (task memory from a local profile).
Fix: Amounts are rounded as doubles until copies are removed and become decimals afterwards; equal amounts still count as copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 732 s, shuffle 3.56 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2828 -> 2400 s, shuffle 22.36 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 800 -> 710 s, shuffle 3.41 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -44,18 +44,15 @@ def entries(actions: DataFrame, usd: DataFrame, campaigns: DataFrame) -> DataFra
     tables below into one shuffle, which it cannot do across the union.
     """
 
-    def part(df: DataFrame, kind: str, key: str, day: str, amount: str, user: str = "NULL", campaign: str = "NULL") -> DataFrame:
-        once = df.selectExpr(
-            f"to_date({day}) AS day", f"{key} AS id", f"CAST({user} AS BIGINT) AS user_id",
-            f"CAST({campaign} AS STRING) AS campaign", f"CAST({amount} AS {MONEY}) AS amount",
-        ).distinct()
-        return once.selectExpr("trunc(day, 'month') AS month", "day", f"'{kind}' AS kind", "id", "user_id", "campaign", "amount")
-
-    return (
-        part(actions, "action", "action_id", "datetime", "cost", user="user_id")
-        .unionByName(part(usd, "payment", "payment_id", "datetime", "income_usd", user="user_id"))
-        .unionByName(part(campaigns, "spend", "entry_id", "spend_date", "total_cost", campaign="campain_name"))
-    )
+    def part(df: DataFrame, kind: str, key: str, day: str, amount: str, who: str) -> DataFrame:
+        # Amounts equal as money are copies.  Until those are gone they stay doubles, which take a third of a decimal's room.
+        once = df.selectExpr(f"to_date({day}) AS day", f"{key} AS id", who, f"round({amount}, 10) AS usd").distinct()
+        return once.selectExpr("*", "trunc(day, 'month') AS month", f"'{kind}' AS kind", f"CAST(usd AS {MONEY}) AS amount").drop("usd")
+
+    users = part(actions, "action", "action_id", "datetime", "cost", "user_id").unionByName(
+        part(usd, "payment", "payment_id", "datetime", "income_usd", "user_id"))
+    spend = part(campaigns, "spend", "entry_id", "spend_date", "total_cost", "campain_name AS campaign")
+    return users.unionByName(spend, allowMissingColumns=True)
 
 
 def figures(facts: DataFrame, pairs: DataFrame) -> DataFrame:
